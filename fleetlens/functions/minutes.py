@@ -136,4 +136,4 @@ def day_bit(day: Column | str) -> Column:
     and count with ``bit_count``: exact, partial-aggregatable, and mergeable
     across batches and stream state without shipping sets around."""
     day = F.col(day) if isinstance(day, str) else day
-    return F.shiftleft(F.lit(1).cast("bigint"), day.cast("int"))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day.cast("int"))
