@@ -64,10 +64,14 @@ def with_running_sum(
     value: str,
     name: str = "running_sum",
     position: str | None = None,
+    grand_total: str | None = None,
+    row_count: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows up to and including this
-    one in ``order``; optionally also the 1-based global ``position``."""
+    one in ``order``.  Optionally also add the 1-based global ``position``, the
+    ``grand_total`` of ``value`` and the ``row_count`` of the whole frame, all
+    taken from the per-partition offsets table rather than a second pass."""
     ranged = _ranged(df, order, num_partitions)
     local = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local_sum", F.sum(value).over(local))
@@ -75,13 +79,20 @@ def with_running_sum(
         F.min("_local").alias("_first"), F.count("*").alias("_n"), F.sum(value).alias("_s")
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = stats.select(
         "_part",
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
+        F.sum("_s").over(everything).alias("_s_all"),
+        F.sum("_n").over(everything).alias("_n_all"),
     )
     out = ranged.join(offsets, on="_part", how="inner").withColumn(name, F.col("_local_sum") + F.col("_s_before"))
     if position:
         out = out.withColumn(position, (F.col("_local") - F.col("_first") + 1 + F.col("_n_before")).cast("bigint"))
-    return out.drop("_mid", "_part", "_local", "_local_sum", "_first", "_n_before", "_s_before")
+    if grand_total:
+        out = out.withColumn(grand_total, F.col("_s_all"))
+    if row_count:
+        out = out.withColumn(row_count, F.col("_n_all").cast("bigint"))
+    return out.drop("_mid", "_part", "_local", "_local_sum", "_first", "_n_before", "_s_before", "_s_all", "_n_all")
