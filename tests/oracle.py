@@ -30,6 +30,10 @@ def _norm(v):
         return (2, float(f"{v:.9g}"))
     if isinstance(v, (list, tuple)):
         return (3, tuple(_norm(x) for x in v))
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime
+
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, bool):
