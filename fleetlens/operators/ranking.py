@@ -66,29 +66,38 @@ def with_running_sum(
     position: str | None = None,
     grand_total: str | None = None,
     row_count: str | None = None,
+    groups: list[str] | tuple[str, ...] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows up to and including this
-    one in ``order``.  Optionally also add the 1-based global ``position``, the
-    ``grand_total`` of ``value`` and the ``row_count`` of the whole frame, all
-    taken from the per-partition offsets table rather than a second pass."""
-    ranged = _ranged(df, order, num_partitions)
-    local = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    """Add ``name``: the sum of ``value`` over all rows of the same ``groups``
+    up to and including this one in ``order``.  Optionally also add the
+    1-based ``position`` within the group, the group's ``grand_total`` of
+    ``value`` and its ``row_count``, all taken from the per-partition offsets
+    table rather than a second pass.  Meant for few groups, as
+    :func:`with_position`."""
+    groups = list(groups)
+    ranged = _ranged(df, [F.col(g).asc_nulls_last() for g in groups] + order, num_partitions)
+    local = Window.partitionBy("_part", *groups).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local_sum", F.sum(value).over(local))
-    stats = ranged.groupBy("_part").agg(
+    stats = ranged.groupBy("_part", *groups).agg(
         F.min("_local").alias("_first"), F.count("*").alias("_n"), F.sum(value).alias("_s")
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     offsets = stats.select(
         "_part",
+        *groups,
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
         F.sum("_s").over(everything).alias("_s_all"),
         F.sum("_n").over(everything).alias("_n_all"),
     )
-    out = ranged.join(offsets, on="_part", how="inner").withColumn(name, F.col("_local_sum") + F.col("_s_before"))
+    out = ranged.join(offsets, on=["_part", *groups], how="inner").withColumn(
+        name, F.col("_local_sum") + F.col("_s_before")
+    )
     if position:
         out = out.withColumn(position, (F.col("_local") - F.col("_first") + 1 + F.col("_n_before")).cast("bigint"))
     if grand_total:

@@ -148,3 +148,33 @@ def retire_candidates_by_app(spark: SparkSession, tables: str, model_path: str |
         F.sum((~F.col("will_be_invoked")).cast("long")).alias("predicted_idle"),
     )
     return per_app.withColumn("idle_share", F.col("predicted_idle") / F.col("functions"))
+
+
+# ----------------------------------------------------------- continued boosting
+
+
+def _boosting_run(spark: SparkSession, tables: str, run_path: str | None, settings=None):
+    from fleetlens.ml.boosting import BoostingRun
+
+    path = run_path or storage.output_for(spark, f"boosting/{spark.sparkContext.applicationId}", tables)
+    run = BoostingRun(spark, path, settings)
+    return run, run.run(labelled_features(spark, tables))
+
+
+def continued_boosting(spark: SparkSession, tables: str, run_path: str | None = None, settings=None) -> DataFrame:
+    """Grow the classifier chunk by chunk; one row per chunk with the trees it
+    added, the trees so far and the validation AUC after it.  A run stopped
+    part way resumes after its last saved chunk."""
+    from fleetlens.ml.boosting import chunk_table
+
+    _, manifest = _boosting_run(spark, tables, run_path, settings)
+    return chunk_table(spark, manifest)
+
+
+def early_stopping_curve(spark: SparkSession, tables: str, run_path: str | None = None, settings=None) -> DataFrame:
+    """Validation AUC after every fitted round of every chunk of the
+    continued-boosting run, marking each chunk's best round."""
+    from fleetlens.ml.boosting import curve_table
+
+    _, manifest = _boosting_run(spark, tables, run_path, settings)
+    return curve_table(spark, manifest)

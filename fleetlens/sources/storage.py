@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def list_names(spark: SparkSession, path: str, directories: bool = True) -> list[str]:
     """Names of the entries of a folder (folders only by default); [] if absent."""
     fs, jpath = _fs(spark, path)

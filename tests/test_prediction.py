@@ -99,3 +99,25 @@ def test_one_class_training_fails(spark):
     cols = "hashfunction string, label int, " + ", ".join(f"{f} double" for f in p.FEATURES)
     with pytest.raises(ValueError, match="one class"):
         train_on_features(spark.createDataFrame(rows, cols))
+
+
+def test_continued_boosting_resumes_and_keeps_best_rounds(spark, small, scratch):
+    from fleetlens.ml.boosting import BoostingRun, BoostingSettings, chunk_table, curve_table
+
+    settings = BoostingSettings(rounds_per_chunk=6, patience=3, block=4, chunks=5)
+    features = labelled_features(spark, small)
+    run = BoostingRun(spark, scratch + "/run", BoostingSettings(rounds_per_chunk=6, patience=3, block=4, chunks=2))
+    run.run(features)
+    assert len(run.manifest()["chunks"]) == 2
+    resumed = BoostingRun(spark, scratch + "/run", settings)
+    manifest = resumed.run(features)
+    chunks = chunk_table(spark, manifest).orderBy("chunk").collect()
+    assert [c.chunk for c in chunks] == [1, 2, 3, 4, 5]
+    assert chunks[-1].trees_total == sum(c.trees_added for c in chunks) == len(resumed.trees())
+    curve = curve_table(spark, manifest).collect()
+    for c in chunks:
+        rounds = sorted((r for r in curve if r.chunk == c.chunk), key=lambda r: r.round)
+        assert [r.round for r in rounds] == list(range(1, len(rounds) + 1))
+        best = [r for r in rounds if r.is_best]
+        assert len(best) == 1 and best[0].round == c.trees_added
+        assert len(rounds) <= 6
