@@ -23,13 +23,20 @@ from pyspark.sql import functions as F
 
 from fleetlens.constants import MINUTES_PER_DAY
 
-_MINUTE_NAME = re.compile(r"^m(\d+)$")
+# Minute columns are named m<k> in stored tables and <k> in raw trace exports.
+_MINUTE_NAME = re.compile(r"^m?(\d+)$")
 
 
 def minute_columns(df: DataFrame) -> list[tuple[int, str]]:
-    """(minute, column name) for every ``m<k>`` column with k in 1..1440, by minute."""
+    """(minute, column name) for every ``m<k>`` (or bare ``<k>``) column with k
+    in 1..1440, by minute."""
+    return minute_names(df.columns)
+
+
+def minute_names(columns: list[str]) -> list[tuple[int, str]]:
+    """:func:`minute_columns` over a list of column names."""
     found = []
-    for name in df.columns:
+    for name in columns:
         match = _MINUTE_NAME.match(name)
         if match and 1 <= int(match.group(1)) <= MINUTES_PER_DAY:
             found.append((int(match.group(1)), name))

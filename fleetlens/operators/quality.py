@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.constants import DURATIONS, INVOCATIONS, MEMORY
-from fleetlens.functions.minutes import minute_array_sql, minute_columns
+from fleetlens.functions.minutes import minute_array_sql, minute_columns, minute_names
 
 CELLS = "_cells"
 
@@ -70,8 +70,7 @@ def clean(classified: DataFrame, original_columns: list[str]) -> DataFrame:
     """One copy of every row with no reason of its own, in the table's layout."""
     kept = classified.where(F.size("reasons") == 0)
     if CELLS in kept.columns:
-        cells = [name for name in original_columns if name.startswith("m") and name[1:].isdigit()]
-        minute_order = {name: i for i, name in enumerate(sorted(cells, key=lambda n: int(n[1:])))}
+        minute_order = {name: i for i, (_, name) in enumerate(minute_names(original_columns))}
         exprs = [
             F.col(CELLS)[minute_order[name]].alias(name) if name in minute_order else F.col(name)
             for name in original_columns

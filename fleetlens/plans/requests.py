@@ -27,9 +27,15 @@ def validate_score_requests(spark: SparkSession, tables: str, output: str | None
     their failed fields) and returns every validated row.
     """
     output = output or storage.output_for(spark, "validated_requests", tables)
-    checked = validate_requests(TraceTables(spark, tables).score_requests())
-    checked.write.mode("overwrite").partitionBy("valid").parquet(posixpath.join(output, "by_validity"))
-    stored = spark.read.parquet(posixpath.join(output, "by_validity"))
+    checked = validate_requests(TraceTables(spark, tables).score_requests()).persist()
+    try:
+        checked.where("valid").write.mode("overwrite").parquet(posixpath.join(output, "valid"))
+        checked.where("NOT valid").write.mode("overwrite").parquet(posixpath.join(output, "rejected"))
+    finally:
+        checked.unpersist()
+    stored = spark.read.parquet(posixpath.join(output, "valid")).unionByName(
+        spark.read.parquet(posixpath.join(output, "rejected"))
+    )
     return stored.select(*VALIDATED_COLUMNS)
 
 
