@@ -70,7 +70,8 @@ def positive_cells(df: DataFrame, keys: list[str], value: str = "invocations", m
     Zero, negative and NULL cells produce nothing.  The generator and the filter
     run in the scan's stage, so no shuffle is involved.
     """
-    exploded = df.select(*keys, F.posexplode(minute_array(df)).alias("_pos", value)).where(F.col(value) > 0)
+    packed = df.select(*keys, minute_array(df).alias("_cells"))
+    exploded = packed.select(*keys, F.posexplode("_cells").alias("_pos", value)).where(F.col(value) > 0)
     return exploded.select(*keys, _position_to_minute(df, F.col("_pos")).alias(minute), value)
 
 
@@ -88,11 +89,13 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
     ``first_pos_minute`` and ``last_pos_minute`` (NULL for none).  The
     positives are filtered once and the summaries read the short filtered array.
     """
-    arr = minute_array_sql(df)
-    staged = [F.expr(f"filter({arr}, x -> x > 0)").alias("_pos_vals")]
+    packed = df.select(*keep, minute_array(df).alias("_cells"))
+    # array_remove drops the zero cells (most of them) in compiled code, so the
+    # lambda of ``filter`` only sees the few cells left.
+    staged = [F.expr("filter(array_remove(_cells, 0L), x -> x > 0)").alias("_pos_vals")]
     if positions:
-        staged.append(F.expr(f"filter(transform({arr}, (x, i) -> IF(x > 0, i, -1)), i -> i >= 0)").alias("_pos_idx"))
-    out = df.select(*keep, *staged)
+        staged.append(F.expr("filter(transform(_cells, (x, i) -> IF(x > 0, i, -1)), i -> i >= 0)").alias("_pos_idx"))
+    out = packed.select(*keep, *staged)
     summary = [
         F.aggregate("_pos_vals", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("pos_total"),
         F.size("_pos_vals").cast("bigint").alias("pos_minutes"),
@@ -108,9 +111,10 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
 
 def with_positive_total(df: DataFrame, keep: list[str], total: str = "pos_total") -> DataFrame:
     """Keep ``keep`` and add the sum of the row's cells above 0 (0 for none)."""
-    return df.select(
+    packed = df.select(*keep, minute_array(df).alias("_cells"))
+    return packed.select(
         *keep,
-        F.expr(f"aggregate(filter({minute_array_sql(df)}, x -> x > 0), 0L, (acc, x) -> acc + x)").alias(total),
+        F.expr("aggregate(filter(array_remove(_cells, 0L), x -> x > 0), 0L, (acc, x) -> acc + x)").alias(total),
     )
 
 
