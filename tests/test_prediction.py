@@ -106,8 +106,8 @@ def test_continued_boosting_resumes_and_keeps_best_rounds(spark, small, scratch)
 
     settings = BoostingSettings(rounds_per_chunk=6, patience=3, block=4, chunks=5)
     features = labelled_features(spark, small)
-    run = BoostingRun(spark, scratch + "/run", BoostingSettings(rounds_per_chunk=6, patience=3, block=4, chunks=2))
-    run.run(features)
+    run = BoostingRun(spark, scratch + "/run", settings)
+    run.run(features, max_chunks=2)  # stops part way, as an interrupted run would
     assert len(run.manifest()["chunks"]) == 2
     resumed = BoostingRun(spark, scratch + "/run", settings)
     manifest = resumed.run(features)
@@ -119,5 +119,8 @@ def test_continued_boosting_resumes_and_keeps_best_rounds(spark, small, scratch)
         rounds = sorted((r for r in curve if r.chunk == c.chunk), key=lambda r: r.round)
         assert [r.round for r in rounds] == list(range(1, len(rounds) + 1))
         best = [r for r in rounds if r.is_best]
-        assert len(best) == 1 and best[0].round == c.trees_added
+        if rounds:
+            assert len(best) == 1 and best[0].round == c.trees_added
+        else:
+            assert c.trees_added == 0
         assert len(rounds) <= 6
