@@ -88,6 +88,10 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
     cells) and ``pos_max`` (largest, NULL for none); with ``positions`` also
     ``first_pos_minute`` and ``last_pos_minute`` (NULL for none).  The
     positives are filtered once and the summaries read the short filtered array.
+
+    ``pos_max`` is computed by compiled ``array_max`` alone, so filtering rows
+    on ``pos_max IS NOT NULL`` stays cheap even when the optimizer inlines the
+    condition into the scan's filter.
     """
     packed = df.select(*keep, minute_array(df).alias("_cells"))
     # array_remove drops the zero cells (most of them) in compiled code, so the
@@ -95,11 +99,11 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
     staged = [F.expr("filter(array_remove(_cells, 0L), x -> x > 0)").alias("_pos_vals")]
     if positions:
         staged.append(F.expr("filter(transform(_cells, (x, i) -> IF(x > 0, i, -1)), i -> i >= 0)").alias("_pos_idx"))
-    out = packed.select(*keep, *staged)
+    out = packed.select(*keep, "_cells", *staged)
     summary = [
         F.aggregate("_pos_vals", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("pos_total"),
         F.size("_pos_vals").cast("bigint").alias("pos_minutes"),
-        F.array_max("_pos_vals").alias("pos_max"),
+        F.when(F.array_max("_cells") > 0, F.array_max("_cells")).alias("pos_max"),
     ]
     if positions:
         summary += [

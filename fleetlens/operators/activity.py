@@ -54,7 +54,7 @@ def row_activity(invocations: DataFrame, first_day: int = 1, last_day: int = TRA
     with a positive cell and a function id, days ``first_day..last_day``."""
     rows = invocations.where(F.col("day").between(first_day, last_day) & F.col("hashfunction").isNotNull())
     summary = with_positive_summary(rows, ["hashfunction", "day"])
-    return summary.where(F.col("pos_minutes") > 0)
+    return summary.where(F.col("pos_max").isNotNull())
 
 
 def _state_aggregates(history, total, minutes, mask, peak, recent, early, target):

@@ -72,7 +72,9 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, support: float = 0.001,
             T.StructField("is_mass", T.BooleanType()),
         ]
     )
-    rows = df.where(F.col(key).isNotNull() & (F.col(weight) > 0)).select(key, F.col(weight).cast("double"))
+    # Rows with no positive weight are skipped inside the summary step, which
+    # keeps the (possibly costly) weight expression evaluated once per row.
+    rows = df.where(F.col(key).isNotNull()).select(key, F.col(weight).cast("double"))
     sketches = rows.mapInPandas(_misra_gries(counters, key, weight), schema)
     # The merged summaries are small (at most ``counters`` keys per task) and
     # feed two reads, so they are saved once in the shared checkpoint folder.

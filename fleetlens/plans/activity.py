@@ -93,7 +93,7 @@ def sparse_daily_summary_of(invocations: DataFrame) -> DataFrame:
     from per-row summaries instead of the exploded cells."""
     rows = with_positive_summary(invocations.where(F.col("day").between(1, TRACE_DAYS)), ["hashfunction", "day"])
     return (
-        rows.where(F.col("pos_minutes") > 0)
+        rows.where(F.col("pos_max").isNotNull())
         .groupBy("day")
         .agg(
             F.sum("pos_minutes").alias("sparse_rows"),

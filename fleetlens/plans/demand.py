@@ -245,7 +245,7 @@ def function_lifespan_of(invocations: DataFrame) -> DataFrame:
         invocations.where(F.col("day").between(1, TRACE_DAYS) & F.col("hashfunction").isNotNull()),
         ["hashfunction", "day"],
         positions=True,
-    ).where(F.col("pos_minutes") > 0)
+    ).where(F.col("pos_max").isNotNull())
     spans = rows.groupBy("hashfunction").agg(
         F.min(global_minute("day", "first_pos_minute")).alias("first_minute"),
         F.max(global_minute("day", "last_pos_minute")).alias("last_minute"),
