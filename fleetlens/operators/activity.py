@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.constants import (
+    EARLY_END,
     EARLY_LAST_DAY,
+    HISTORY_END,
     HISTORY_LAST_DAY,
     MINUTES_PER_DAY,
     RECENT_FIRST_DAY,
+    RECENT_START,
     TRACE_DAYS,
 )
-from fleetlens.functions.minutes import day_bit, with_positive_summary
+from fleetlens.functions.minutes import day_bit, day_of_minute, with_positive_summary
 
 STATE_COLUMNS = (
     "hashfunction",
@@ -89,6 +92,32 @@ def activity_state(rows: DataFrame) -> DataFrame:
     )
 
 
+def activity_state_from_sparse(sparse: DataFrame) -> DataFrame:
+    """The same state computed from a stored sparse series
+    (hashfunction, invocations, global_minute): one partial-aggregated pass
+    keyed by function, with the windows as conditions on ``global_minute``."""
+    gm = F.col("global_minute")
+    n = F.col("invocations")
+    history = gm <= HISTORY_END
+    day = day_of_minute(gm)
+    return (
+        sparse.where(F.col("hashfunction").isNotNull())
+        .groupBy("hashfunction")
+        .agg(
+            *_state_aggregates(
+                history,
+                n,
+                F.lit(1).cast("bigint"),
+                day_bit(day),
+                n,
+                F.when(gm >= RECENT_START, n).otherwise(0),
+                F.when(gm <= EARLY_END, n).otherwise(0),
+                F.when(~history, n),
+            )
+        )
+    )
+
+
 def merge_states(*states: DataFrame) -> DataFrame:
     """Upsert states by function: sums add, peaks take the max, day sets unite;
     a function present in only one input survives unchanged."""

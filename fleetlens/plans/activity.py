@@ -20,6 +20,7 @@ from fleetlens.functions.minutes import with_positive_summary
 from fleetlens.operators.activity import (
     STATE_COLUMNS,
     activity_state,
+    activity_state_from_sparse,
     function_statistics_of,
     labelled_features_of,
     merge_states,
@@ -130,6 +131,14 @@ def function_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return function_statistics_of(TraceTables(spark, tables).invocations())
 
 
+def statistics_from_stored_series(spark: SparkSession, series_path: str) -> DataFrame:
+    """Per-function statistics read from a stored sparse series (as written by
+    :func:`combine_sparse_series`), for pipelines that keep the series."""
+    sparse = spark.read.parquet(series_path).select(*SPARSE_SCHEMA.fieldNames())
+    log.info("reading the sparse series at %s", series_path)
+    return statistics_from_state(activity_state_from_sparse(sparse))
+
+
 def labelled_features(spark: SparkSession, tables: str) -> DataFrame:
     return labelled_features_of(function_statistics(spark, tables))
 

@@ -102,3 +102,11 @@ def test_refresh_skips_folded_days(spark, tiny, scratch):
     assert store.fold_day(inv, 2) is False
     version = store.current()[0]
     assert version == 3
+
+
+def test_statistics_from_stored_series_match(spark, odd, scratch):
+    series = a.combine_sparse_series(spark, odd, scratch + "/series")
+    assert series.count() > 0
+    from_series = {tuple(r) for r in a.statistics_from_stored_series(spark, scratch + "/series").collect()}
+    direct = {tuple(r) for r in a.function_statistics(spark, odd).collect()}
+    assert from_series == direct
