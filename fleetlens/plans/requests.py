@@ -16,7 +16,7 @@ VALIDATED_COLUMNS = ("request_id", "received_at", "valid", "failed_fields", *FEA
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per request (retries and replays included) with its verdict."""
+    """One row per request (retries and replays included) with its validation result."""
     return with_feature_values(requests, keep=["request_id", "received_at"]).select(*VALIDATED_COLUMNS)
 
 
