@@ -61,7 +61,7 @@ def _position_to_minute(df: DataFrame, pos: Column) -> Column:
     minutes = [m for m, _ in minute_columns(df)]
     if minutes == list(range(1, len(minutes) + 1)):
         return (pos + 1).cast("int")
-    return F.element_at(F.array(*[F.lit(m) for m in minutes]), (pos + 1).cast("int"))
+    return F.try_element_at(F.array(*[F.lit(m) for m in minutes]), (pos + 1).cast("int"))
 
 
 def positive_cells(df: DataFrame, keys: list[str], value: str = "invocations", minute: str = "minute") -> DataFrame:
@@ -89,9 +89,10 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
     ``first_pos_minute`` and ``last_pos_minute`` (NULL for none).  The
     positives are filtered once and the summaries read the short filtered array.
 
-    ``pos_max`` is computed by compiled ``array_max`` alone, so filtering rows
-    on ``pos_max IS NOT NULL`` stays cheap even when the optimizer inlines the
-    condition into the scan's filter.
+    Callers should not filter rows on these columns before aggregating: the
+    optimizer would copy the per-cell expressions into the scan's filter and
+    evaluate them twice.  Rows without a positive cell only add zeros and
+    NULLs, so empty groups are dropped after the aggregate instead.
     """
     packed = df.select(*keep, minute_array(df).alias("_cells"))
     # array_remove drops the zero cells (most of them) in compiled code, so the
@@ -99,16 +100,16 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
     staged = [F.expr("filter(array_remove(_cells, 0L), x -> x > 0)").alias("_pos_vals")]
     if positions:
         staged.append(F.expr("filter(transform(_cells, (x, i) -> IF(x > 0, i, -1)), i -> i >= 0)").alias("_pos_idx"))
-    out = packed.select(*keep, "_cells", *staged)
+    out = packed.select(*keep, *staged)
     summary = [
         F.aggregate("_pos_vals", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("pos_total"),
         F.size("_pos_vals").cast("bigint").alias("pos_minutes"),
-        F.when(F.array_max("_cells") > 0, F.array_max("_cells")).alias("pos_max"),
+        F.array_max("_pos_vals").alias("pos_max"),
     ]
     if positions:
         summary += [
-            _position_to_minute(df, F.element_at("_pos_idx", 1)).alias("first_pos_minute"),
-            _position_to_minute(df, F.element_at("_pos_idx", -1)).alias("last_pos_minute"),
+            _position_to_minute(df, F.try_element_at("_pos_idx", F.lit(1))).alias("first_pos_minute"),
+            _position_to_minute(df, F.try_element_at("_pos_idx", F.lit(-1))).alias("last_pos_minute"),
         ]
     return out.select(*keep, *summary)
 

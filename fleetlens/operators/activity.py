@@ -54,10 +54,10 @@ STATISTICS_COLUMNS = (
 
 def row_activity(invocations: DataFrame, first_day: int = 1, last_day: int = TRACE_DAYS) -> DataFrame:
     """(hashfunction, day, pos_total, pos_minutes, pos_max) for each daily row
-    with a positive cell and a function id, days ``first_day..last_day``."""
+    with a function id, days ``first_day..last_day``.  Rows without a positive
+    cell carry zeros; aggregates drop functions that end up with none."""
     rows = invocations.where(F.col("day").between(first_day, last_day) & F.col("hashfunction").isNotNull())
-    summary = with_positive_summary(rows, ["hashfunction", "day"])
-    return summary.where(F.col("pos_max").isNotNull())
+    return with_positive_summary(rows, ["hashfunction", "day"])
 
 
 def _state_aggregates(history, total, minutes, mask, peak, recent, early, target):
@@ -74,22 +74,26 @@ def _state_aggregates(history, total, minutes, mask, peak, recent, early, target
 
 
 def activity_state(rows: DataFrame) -> DataFrame:
-    """Fold :func:`row_activity` rows into one state row per function."""
+    """Fold :func:`row_activity` rows into one state row per function that
+    has at least one positive cell."""
     day = F.col("day")
     history = day <= HISTORY_LAST_DAY
     total = F.col("pos_total")
-    return rows.groupBy("hashfunction").agg(
+    active = F.col("pos_minutes") > 0
+    state = rows.groupBy("hashfunction").agg(
         *_state_aggregates(
             history,
             total,
             F.col("pos_minutes"),
-            day_bit(day),
+            F.when(active, day_bit(day)),
             F.col("pos_max"),
             F.when(day >= RECENT_FIRST_DAY, total).otherwise(0),
             F.when(day <= EARLY_LAST_DAY, total).otherwise(0),
             F.when(~history, total),
-        )
+        ),
+        F.sum("pos_minutes").alias("_positive_cells"),
     )
+    return state.where(F.col("_positive_cells") > 0).drop("_positive_cells")
 
 
 def activity_state_from_sparse(sparse: DataFrame) -> DataFrame:

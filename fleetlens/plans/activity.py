@@ -94,13 +94,13 @@ def sparse_daily_summary_of(invocations: DataFrame) -> DataFrame:
     from per-row summaries instead of the exploded cells."""
     rows = with_positive_summary(invocations.where(F.col("day").between(1, TRACE_DAYS)), ["hashfunction", "day"])
     return (
-        rows.where(F.col("pos_max").isNotNull())
-        .groupBy("day")
+        rows.groupBy("day")
         .agg(
             F.sum("pos_minutes").alias("sparse_rows"),
-            F.count_distinct("hashfunction").alias("functions"),
+            F.count_distinct(F.when(F.col("pos_minutes") > 0, F.col("hashfunction"))).alias("functions"),
             F.sum("pos_total").alias("invocations"),
         )
+        .where(F.col("sparse_rows") > 0)
         .select(F.col("day").cast("int"), "sparse_rows", "functions", "invocations")
     )
 
@@ -146,7 +146,8 @@ def labelled_features(spark: SparkSession, tables: str) -> DataFrame:
 def function_active_days(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct (function, day) pairs with an invocation in the history window."""
     rows = row_activity(TraceTables(spark, tables).invocations(), 1, HISTORY_LAST_DAY)
-    return rows.select("hashfunction", F.col("day").cast("int")).distinct()
+    pairs = rows.groupBy("hashfunction", "day").agg(F.sum("pos_minutes").alias("_cells"))
+    return pairs.where(F.col("_cells") > 0).select("hashfunction", F.col("day").cast("int"))
 
 
 def class_balance_of(features: DataFrame) -> DataFrame:

@@ -245,13 +245,13 @@ def function_lifespan_of(invocations: DataFrame) -> DataFrame:
         invocations.where(F.col("day").between(1, TRACE_DAYS) & F.col("hashfunction").isNotNull()),
         ["hashfunction", "day"],
         positions=True,
-    ).where(F.col("pos_max").isNotNull())
+    )
     spans = rows.groupBy("hashfunction").agg(
         F.min(global_minute("day", "first_pos_minute")).alias("first_minute"),
         F.max(global_minute("day", "last_pos_minute")).alias("last_minute"),
-        F.bit_count(F.bit_or(day_bit("day"))).cast("int").alias("active_days"),
+        F.bit_count(F.bit_or(F.when(F.col("pos_minutes") > 0, day_bit("day")))).cast("int").alias("active_days"),
     )
-    return spans.select(
+    return spans.where(F.col("first_minute").isNotNull()).select(
         "hashfunction",
         "first_minute",
         "last_minute",

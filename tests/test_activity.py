@@ -110,3 +110,16 @@ def test_statistics_from_stored_series_match(spark, odd, scratch):
     from_series = {tuple(r) for r in a.statistics_from_stored_series(spark, scratch + "/series").collect()}
     direct = {tuple(r) for r in a.function_statistics(spark, odd).collect()}
     assert from_series == direct
+
+
+def test_minute_subsets_and_bare_names_map_to_minutes(spark):
+    from fleetlens.functions.minutes import positive_cells, with_positive_summary
+
+    df = spark.createDataFrame([(1, "f1", 4, 0, 7)], "day int, hashfunction string, `5` bigint, m1 bigint, m1440 bigint")
+    cells = sorted((r.minute, r.invocations) for r in positive_cells(df, ["hashfunction"]).collect())
+    assert cells == [(5, 4), (1440, 7)]
+    row = with_positive_summary(df, ["hashfunction"], positions=True).first()
+    assert (row.pos_total, row.pos_minutes, row.pos_max, row.first_pos_minute, row.last_pos_minute) == (11, 2, 7, 5, 1440)
+    empty = spark.createDataFrame([(1, "f2", 0, None, -2)], "day int, hashfunction string, `5` bigint, m1 bigint, m1440 bigint")
+    row = with_positive_summary(empty, ["hashfunction"], positions=True).first()
+    assert (row.pos_total, row.pos_minutes, row.pos_max, row.first_pos_minute) == (0, 0, None, None)
