@@ -281,6 +281,36 @@ def function_idle_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return function_idle_gaps_of(_inv(spark, tables))
 
 
+def app_cold_start_exposure_of(invocations: DataFrame, windows: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """Per app and day, how many active minutes would start cold under a
+    keep-alive window of W minutes: a function's active minute is cold when
+    its previous active minute (under the same app) is more than W minutes
+    earlier, or when it is the function's first active minute in the trace.
+
+    Each (app, function) has at most 20,160 distinct active minutes, so the
+    window that finds the previous one is bounded; the per-app totals are
+    partial-then-final aggregates.
+    """
+    cells = _trace_cells(
+        invocations.where(F.col("hashapp").isNotNull() & F.col("hashfunction").isNotNull()),
+        ["hashapp", "hashfunction", "day"],
+    )
+    minutes = cells.select("hashapp", "hashfunction", global_minute("day", "minute").alias("gm")).distinct()
+    previous = F.lag("gm").over(Window.partitionBy("hashapp", "hashfunction").orderBy("gm"))
+    gaps = minutes.select("hashapp", day_of_minute("gm").alias("day"), (F.col("gm") - previous - 1).alias("idle"))
+    cold = [
+        F.sum(F.when(F.col("idle").isNull() | (F.col("idle") > w), 1).otherwise(0)).cast("bigint").alias(f"cold_starts_{w}")
+        for w in windows
+    ]
+    per_day = gaps.groupBy("hashapp", "day").agg(F.count(F.lit(1)).alias("active_minutes"), *cold)
+    shares = [(F.col(f"cold_starts_{w}") / F.col("active_minutes")).alias(f"cold_share_{w}") for w in windows]
+    return per_day.select("hashapp", "day", "active_minutes", *[f"cold_starts_{w}" for w in windows], *shares)
+
+
+def app_cold_start_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    return app_cold_start_exposure_of(_inv(spark, tables))
+
+
 # ------------------------------------------------------------ DuckDB statements
 
 _ROW_TOTALS = """
@@ -402,3 +432,15 @@ gaps AS (SELECT hashfunction, gm - lag(gm) OVER (PARTITION BY hashfunction ORDER
 SELECT hashfunction, CAST(idle AS INTEGER) AS idle_minutes, CAST(count(*) AS BIGINT) AS pairs
 FROM gaps WHERE idle IS NOT NULL GROUP BY 1, 2"""
 
+
+APP_COLD_START_EXPOSURE_SQL = f"""WITH {_CELLS},
+m AS (SELECT DISTINCT hashapp, hashfunction, (day - 1) * 1440 + minute AS gm FROM cells
+      WHERE hashapp IS NOT NULL AND hashfunction IS NOT NULL AND day BETWEEN 1 AND 14),
+g AS (SELECT hashapp, CAST((gm - 1) // 1440 + 1 AS INTEGER) AS day,
+             gm - lag(gm) OVER (PARTITION BY hashapp, hashfunction ORDER BY gm) - 1 AS idle FROM m)
+SELECT hashapp, day, CAST(count(*) AS BIGINT) AS active_minutes,
+       CAST(count(*) FILTER (WHERE idle IS NULL OR idle > 10) AS BIGINT) AS cold_starts_10,
+       CAST(count(*) FILTER (WHERE idle IS NULL OR idle > 20) AS BIGINT) AS cold_starts_20,
+       count(*) FILTER (WHERE idle IS NULL OR idle > 10) / count(*) AS cold_share_10,
+       count(*) FILTER (WHERE idle IS NULL OR idle > 20) / count(*) AS cold_share_20
+FROM g GROUP BY hashapp, day"""

@@ -16,6 +16,7 @@ CASES = [
     (d.invocation_share_curve, d.INVOCATION_SHARE_CURVE_SQL),
     (d.function_lifespan, d.FUNCTION_LIFESPAN_SQL),
     (d.function_idle_gaps, d.FUNCTION_IDLE_GAPS_SQL),
+    (d.app_cold_start_exposure, d.APP_COLD_START_EXPOSURE_SQL),
 ]
 
 
@@ -32,3 +33,13 @@ def test_share_curve_laws(spark, small):
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert all(a <= b for a, b in zip(shares, shares[1:]))
     assert shares[-1] == pytest.approx(1.0)
+
+
+def test_cold_start_exposure_hand_case(spark):
+    cells = [0] * 1440
+    for m in (1, 2, 15, 40):  # gaps of 0, 12 and 24 idle minutes
+        cells[m - 1] = 1
+    schema = "day int, hashapp string, hashfunction string, " + ", ".join(f"m{i} bigint" for i in range(1, 1441))
+    df = spark.createDataFrame([[1, "a", "f"] + cells], schema)
+    row = d.app_cold_start_exposure_of(df).first()
+    assert (row.active_minutes, row.cold_starts_10, row.cold_starts_20) == (4, 3, 2)
