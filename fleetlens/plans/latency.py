@@ -8,7 +8,7 @@ measured sizes and splits skewed join partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.constants import MEMORY_DAYS
@@ -140,6 +140,39 @@ def duration_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return duration_quality_report_of(TraceTables(spark, tables).durations())
 
 
+def tail_latency_drift_of(durations: DataFrame) -> DataFrame:
+    """Per app, function and day, the day's p99 beside the previous day with a
+    p99, and the change between them.
+
+    A day's repeated rows collapse to their largest p99 first (a partial
+    aggregate), so the window that finds the previous day sees at most one row
+    per trace day for each function.
+    """
+    daily = (
+        durations.where(
+            F.col("hashapp").isNotNull() & F.col("hashfunction").isNotNull() & F.col("percentile_average_99").isNotNull()
+        )
+        .groupBy("hashapp", "hashfunction", "day")
+        .agg(F.max("percentile_average_99").alias("p99_ms"))
+    )
+    order = Window.partitionBy("hashapp", "hashfunction").orderBy("day")
+    with_previous = daily.select(
+        "hashapp",
+        "hashfunction",
+        F.col("day").cast("int"),
+        "p99_ms",
+        F.lag("day").over(order).cast("int").alias("previous_day"),
+        F.lag("p99_ms").over(order).alias("previous_p99_ms"),
+    )
+    return with_previous.where(F.col("previous_day").isNotNull()).withColumn(
+        "p99_change_ms", F.col("p99_ms") - F.col("previous_p99_ms")
+    )
+
+
+def tail_latency_drift(spark: SparkSession, tables: str) -> DataFrame:
+    return tail_latency_drift_of(TraceTables(spark, tables).durations())
+
+
 # ------------------------------------------------------------ DuckDB statements
 
 FUNCTION_DAY_PROFILE_SQL = """
@@ -199,3 +232,16 @@ SELECT day, problem, CAST(count(*) AS BIGINT) AS rows
 FROM (UNPIVOT flags ON missing_measure, unordered_percentiles, average_out_of_range, nonpositive_count
       INTO NAME problem VALUE flagged)
 WHERE flagged GROUP BY day, problem"""
+
+TAIL_LATENCY_DRIFT_SQL = """
+WITH daily AS (
+    SELECT hashapp, hashfunction, day, max(percentile_average_99) AS p99_ms FROM fn_durations
+    WHERE hashapp IS NOT NULL AND hashfunction IS NOT NULL AND percentile_average_99 IS NOT NULL
+    GROUP BY hashapp, hashfunction, day
+), w AS (
+    SELECT hashapp, hashfunction, CAST(day AS INTEGER) AS day, p99_ms,
+           CAST(lag(day) OVER (PARTITION BY hashapp, hashfunction ORDER BY day) AS INTEGER) AS previous_day,
+           lag(p99_ms) OVER (PARTITION BY hashapp, hashfunction ORDER BY day) AS previous_p99_ms
+    FROM daily
+)
+SELECT *, p99_ms - previous_p99_ms AS p99_change_ms FROM w WHERE previous_day IS NOT NULL"""
