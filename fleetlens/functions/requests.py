@@ -19,6 +19,28 @@ from fleetlens.constants import FEATURES
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+def is_json_object(body: Column) -> Column:
+    """True when ``body`` is one well-formed JSON object.
+
+    Three checks, all JVM-side: the text is wrapped in braces (no trailing
+    text), a strict parse (no single quotes, no NaN) reports no corrupt
+    record, and the top level has object keys."""
+    strict = F.from_json(
+        body,
+        "_probe string, _corrupt string",
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": "_corrupt",
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
+    )
+    return F.coalesce(
+        F.trim(body).rlike(r"(?s)^\{.*\}$") & strict["_corrupt"].isNull() & F.json_object_keys(body).isNotNull(),
+        F.lit(False),
+    )
+
+
 def with_feature_values(df: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Keep ``keep`` and add ``valid``, ``failed_fields`` and the nine features
     as doubles (NULL where the feature failed)."""
@@ -26,7 +48,7 @@ def with_feature_values(df: DataFrame, body: str = "body", keep: list[str] | Non
     raw_names = [f"_raw_{f}" for f in FEATURES]
     parsed = df.select(
         *keep,
-        F.json_object_keys(body).isNotNull().alias("_is_object"),
+        is_json_object(F.col(body)).alias("_is_object"),
         F.json_tuple(body, *FEATURES).alias(*raw_names),
     )
     passes: dict[str, Column] = {

@@ -47,6 +47,9 @@ def test_validation_rules(spark):
         (7, _body(total_invocations=_MISSING).replace("{", '{"TOTAL_INVOCATIONS": 5, ', 1), False, ["total_invocations"]),
         (8, _body(avg_inv_per_min='" 7"'), False, ["avg_inv_per_min"]),
         (9, "[1, 2, 3]", False, list(FEATURES)),
+        (10, _body().replace('"', "'"), False, list(FEATURES)),
+        (11, _body() + " trailing", False, list(FEATURES)),
+        (12, "  " + _body(total_invocations="1e3") + "\n", True, []),
     ]
     df = spark.createDataFrame([(i, t, b) for i, b, _, _ in cases], "request_id bigint, received_at timestamp, body string")
     got = {r.request_id: r for r in rq.validate_requests(df).collect()}
