@@ -25,7 +25,8 @@ from fleetlens.sources.trace import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+ENCODED_AT_ONCE = 20_000
 MAX_KNOWN_CHUNKS = 1_000_000
 
 # Layout of the files: format version 2 has delta encodings; pages of at most
@@ -43,6 +44,8 @@ FILE_OPTIONS = {
 
 # Stands between chunks while many of them are encoded as one text.
 _MARK = "\ue000"
+# Ends the last token of each word in vocabularies that mark word ends.
+_WORD_END = "</w>"
 _WORD_THEN_STOP = r"([a-zA-Z])([.,]+[ \n])"
 
 
@@ -60,6 +63,9 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._ids([_MARK])[0]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         if self._ids(["a\n\t b"])[0].tolist() != np.concatenate(self._ids(["a", "b"])).tolist():
             raise ValueError(f"{path} gives white space tokens of its own")
         self.chunks = pa.array([], pa.string())
@@ -69,8 +75,13 @@ class ChunkEncoder:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encoded(self, chunks: pa.Array) -> pa.Array:
-        """Ids of each chunk; all are encoded as one text with marks between them."""
+        """Ids of each chunk; many are encoded as one text and told apart afterwards."""
         texts = chunks.to_pylist()
+        if pc.all(pc.utf8_is_alpha(chunks)).as_py():  # single words, so each has one id that ends a word
+            ids = self._ids([" ".join(texts)])[0]
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(texts):
+                return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
         ids = self._ids([f" {_MARK} ".join([*texts, ""])])[0]
         size = len(self.mark)
         marked = np.ones(max(0, len(ids) - size + 1), bool)
@@ -82,8 +93,8 @@ class ChunkEncoder:
         keep = np.ones(len(ids), bool)
         for k in range(size):
             keep[ends + k] = False
-        bounds = np.concatenate([[0], ends - size * np.arange(len(ends))]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids[keep]))
+        bounds = np.concatenate([[0], ends - size * np.arange(len(ends))])
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[keep]))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """A list of token ids for each text, without an end id."""
@@ -93,10 +104,13 @@ class ChunkEncoder:
         distinct = coded.dictionary
         place = pc.index_in(distinct, value_set=self.chunks)
         new = distinct.filter(pc.is_null(place))
-        fresh = self._encoded(new) if len(new) else self.ids.slice(0, 0)
+        single = pc.utf8_is_alpha(new)
+        parts = [group.slice(i, ENCODED_AT_ONCE) for group in (new.filter(single), new.filter(pc.invert(single))) for i in range(0, len(group), ENCODED_AT_ONCE)]
+        new = pa.concat_arrays([new.slice(0, 0), *parts])
+        fresh = pa.concat_arrays([self.ids.slice(0, 0), *map(self._encoded, parts)])
         known = pa.concat_arrays([self.ids, fresh])
         at = place.fill_null(-1).to_numpy(zero_copy_only=False).copy()
-        at[at < 0] = len(self.ids) + np.arange(len(new))
+        at[at < 0] = len(self.ids) + pc.index_in(distinct.filter(pc.is_null(place)), value_set=new).to_numpy()
         ids = known.take(pa.array(at[coded.indices.to_numpy()]))
         room = MAX_KNOWN_CHUNKS - len(self.chunks)
         if room > 0:
