@@ -166,7 +166,8 @@ class Mixture:
             .withColumn("first", F.greatest(F.lit(0), F.col("block") * length - F.col("start")))
             .withColumn("words", F.least("size", (F.col("block") + 1) * length - F.col("start")) - F.col("first"))
         )
-        return self.slots.join(spans, ["number", "block"]).select(
+        # Both sides grow with the corpus, though the plan of the slots looks small: never broadcast them.
+        return self.slots.hint("merge").join(spans, ["number", "block"]).select(
             "shard", "slot", "turn", "number", "start", "doc_id", "first", "words"
         )
 
