@@ -11,6 +11,7 @@ taken again, and no shard holds a run of neighbours.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -174,11 +175,10 @@ class Mixture:
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The words in ``spans`` of each text, with the white space between them."""
-    import re
-
-    word, out = re.compile(r"[^\x20\x09-\x0D]+"), []
-    for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-        places = [m.span() for m in word.finditer(text)]
+    word, out = re.compile(_WORD), []
+    for text, own in zip(texts, spans):
+        text, own = text.as_py(), own.as_py()
+        places = [m.span() for m in word.finditer(text)] if own else []
         out.append(" ".join(text[places[s["first"]][0] : places[s["last"] - 1][1]] for s in own))
     return pa.array(out, pa.string())
 

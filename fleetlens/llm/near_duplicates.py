@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.storage import stored
-from fleetlens.llm.text import LOWER, slices, split_words, translated
+from fleetlens.llm.text import LOWER, joined, slices, split_words, translated
 from fleetlens.sources.trace import read_table
 
 SHINGLE_WORDS = 4
@@ -45,7 +45,7 @@ def simhash(texts: pa.Array, shingle: int) -> np.ndarray:
     for part in slices(texts):
         bounds, words = split_words(translated(part, LOWER))
         lengths = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        data = " ".join(words.to_pylist()).encode()
+        data = joined(np.array([0, len(words)]), words)[0].as_py().encode()
         starts = np.cumsum(lengths + 1) - lengths - 1
         document = np.repeat(np.arange(len(part)), np.diff(bounds))
         first, end = np.arange(len(words)), bounds[1:][document]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _ASCII = bytes(range(256))
 LOWER = _ASCII.translate(bytes(b + 32 if 65 <= b <= 90 else b for b in range(256)))
@@ -31,6 +31,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()  # workers are kept for later tasks
 
 
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
@@ -67,7 +68,7 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 
 def joined(bounds: np.ndarray, words: pa.Array) -> pa.Array:
     """The words of each text joined by single spaces."""
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), words), " ")
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -25,9 +25,9 @@ from fleetlens.sources.trace import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 ENCODED_AT_ONCE = 20_000
-MAX_KNOWN_CHUNKS = 1_000_000
+MAX_KNOWN_CHUNKS = 600_000
 
 # Layout of the files: format version 2 has delta encodings; pages of at most
 # 1,000 rows keep the page index fine enough to skip most of a row group.
