@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import bound_batches, stored
 from fleetlens.llm.text import slices, split_words, translated
 from fleetlens.sources.trace import read_table
 
@@ -126,6 +126,7 @@ def benchmark_hits(
     ``null``; repeated items and documents are judged each by itself.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text").where(
         "text IS NOT NULL"
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import bound_batches, stored
 from fleetlens.llm.text import mixed
 from fleetlens.sources.trace import read_table
 
@@ -99,6 +99,7 @@ class Mixture:
         seed: int = SEED,
     ):
         self.spark, self.block_words, self.seed = documents.sparkSession, block_words, seed
+        bound_batches(self.spark)
         self.rows = documents.select(
             F.struct("*").alias("document"),
             F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import bound_batches, stored
 from fleetlens.llm.text import LOWER, joined, slices, split_words, translated
 from fleetlens.sources.trace import read_table
 
@@ -163,6 +163,7 @@ def near_duplicate_groups(
     compared, so copies cost nothing.  NULL, empty and blank texts have
     fingerprint 0 and link like any other; repeated rows get equal results.
     """
+    bound_batches(documents.sparkSession)
     marked = stored(documents.select("doc_id", fingerprint("text", shingle).alias("print")), "fingerprints")
     distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first_doc"))
     groups = connected_components(fingerprint_links(distinct, distance))

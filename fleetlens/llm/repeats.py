@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import bound_batches, stored
 from fleetlens.llm.text import joined, mixed, slices, split_words, word_hashes
 from fleetlens.sources.trace import read_table
 
@@ -243,6 +243,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = RO
     words.  Rows with the same ``doc_id`` count as one document: they don't
     remove each other's words, and a range found in one applies to all.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     ranges = repeated_ranges(texts, window, rounds)
     none = F.array().cast("array<struct<first:int,last:int>>")

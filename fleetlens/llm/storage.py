@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import fresh_work_path
 
 
+MAX_BATCH = "8m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in batches of at most ``MAX_BATCH``,
+    so that batches of long texts fit beside each other in an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", MAX_BATCH)
+
+
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` once under ``spark.checkpoint.dir`` and return the copy.
 

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import bound_batches
 from fleetlens.llm.text import slices
 from fleetlens.session import fresh_work_path
 from fleetlens.sources.trace import read_table
@@ -159,6 +160,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                 )
                 done += len(part)
 
+    bound_batches(documents.sparkSession)
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     encoded = ordered.mapInArrow(encode, f"doc_id {kind}, offset bigint, n_tokens int, tokens array<int>")

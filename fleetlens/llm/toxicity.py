@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import bound_batches, stored
 from fleetlens.llm.text import LOWER, slices, split_words, translated
 from fleetlens.sources.trace import read_table
 
@@ -172,6 +172,7 @@ class ToxicityModel:
     """
 
     def __init__(self, labelled: DataFrame):
+        bound_batches(labelled.sparkSession)
         fold = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
         rows = stored(labelled.select("text", F.col("toxic").cast("double").alias("toxic"), fold.alias("calibration")), "labelled-texts")
         counts = {r[0]: r[1:] for r in rows.groupBy("calibration").agg(F.count("*"), F.sum("toxic")).collect()}
