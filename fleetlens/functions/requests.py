@@ -16,15 +16,15 @@ from fleetlens.constants import FEATURES
 
 # JSON number grammar: optional minus, integer part without leading zeros,
 # optional fraction, optional exponent.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is one well-formed JSON object.
 
-    Three checks, all JVM-side: the text is wrapped in braces (no trailing
-    text), a strict parse (no single quotes, no NaN) reports no corrupt
-    record, and the top level has object keys."""
+    Four checks, all JVM-side: the text is wrapped in braces and white space,
+    a strict parse (no single quotes, no NaN) reports no corrupt record, the top
+    level has object keys, and in square brackets the text is an array of one."""
     strict = F.from_json(
         body,
         "_probe string, _corrupt string",
@@ -35,8 +35,9 @@ def is_json_object(body: Column) -> Column:
             "allowNonNumericNumbers": "false",
         },
     )
+    single = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
     return F.coalesce(
-        F.trim(body).rlike(r"(?s)^\{.*\}$") & strict["_corrupt"].isNull() & F.json_object_keys(body).isNotNull(),
+        body.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z") & (F.size(single) == 1) & strict["_corrupt"].isNull() & F.json_object_keys(body).isNotNull(),
         F.lit(False),
     )
 

@@ -6,6 +6,10 @@ operators range-partition the rows instead, number them inside each partition,
 and add per-partition offsets taken from a table with one row per partition
 (and group), which is tiny whatever the data size.
 
+The partitioned and numbered rows are saved once and both steps read the saved
+copy: range bounds come from a sample, so partitioning the rows a second time
+could cut them elsewhere.
+
 The order must be total (end the keys with a unique column): positions are
 then reproducible across reruns and task retries.
 """
@@ -15,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -26,7 +32,7 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def _ranged(df: DataFrame, keys: list[Column], num_partitions: int | None) -> DataFrame:
     n = _partitions(df, num_partitions)
-    return (
+    return cut_lineage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -84,7 +84,7 @@ def combine_sparse_series(spark: SparkSession, tables: str, output: str | None =
     """Reshape all daily invocation rows into the stored sparse series and read it back."""
     output = output or storage.output_for(spark, "sparse_series", tables)
     report = store_sparse_series(TraceTables(spark, tables).invocations(), output)
-    if report.rows == 0 and not storage.exists(spark, output):
+    if len(report.missing_days) == TRACE_DAYS:  # nothing was written; an earlier run's series may lie there
         return spark.createDataFrame([], SPARSE_SCHEMA)
     return spark.read.parquet(output)
 

@@ -103,7 +103,7 @@ def model_roundtrip_scores(spark: SparkSession, tables: str, model_path: str | N
     target = fresh_work_path(spark, "roundtrip_model")
     model.write().overwrite().save(target)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(target)
+    reloaded = PipelineModel.read().session(fresh).load(target)
     features = labelled_features(spark, tables)
     before = score(model, features).select("hashfunction", F.col("probability").alias("probability_before"))
     after = score(reloaded, labelled_features(fresh, tables)).select(

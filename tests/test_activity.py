@@ -123,3 +123,15 @@ def test_minute_subsets_and_bare_names_map_to_minutes(spark):
     empty = spark.createDataFrame([(1, "f2", 0, None, -2)], "day int, hashfunction string, `5` bigint, m1 bigint, m1440 bigint")
     row = with_positive_summary(empty, ["hashfunction"], positions=True).first()
     assert (row.pos_total, row.pos_minutes, row.pos_max, row.first_pos_minute) == (0, 0, None, None)
+
+
+def test_no_trace_day_gives_an_empty_series_and_not_an_older_one(spark, tiny, scratch):
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans.activity import combine_sparse_series
+
+    rows = spark.read.parquet(f"{tiny}/fn_invocations.parquet").limit(20)
+    rows.write.parquet(f"{scratch}/a/fn_invocations.parquet")
+    rows.withColumn("day", F.lit(20)).write.parquet(f"{scratch}/b/fn_invocations.parquet")
+    assert combine_sparse_series(spark, f"{scratch}/a", f"{scratch}/out").count() > 0
+    assert combine_sparse_series(spark, f"{scratch}/b", f"{scratch}/out").count() == 0

@@ -58,3 +58,18 @@ def test_validation_rules(spark):
         assert list(got[i].failed_fields) == failed, i
     assert got[1].total_invocations == 12.5 and got[1].active_minutes == -3.0
     assert got[2].days_active is None and got[2].total_invocations == 1.0
+
+
+def test_a_body_is_one_object_with_whole_numbers_as_text(spark):
+    # Bodies made up for the test.
+    import json
+
+    from fleetlens.constants import FEATURES
+    from fleetlens.functions.requests import with_feature_values
+
+    good = json.dumps(dict.fromkeys(FEATURES, 5))
+    text = json.dumps({**dict.fromkeys(FEATURES, 5), FEATURES[0]: "5\n"})
+    bodies = [good, f"\n{good}", f"\t{good}\t", f"{good} {good}", f"{good},{good}", text, f"[{good}]"]
+    rows = with_feature_values(spark.createDataFrame(list(enumerate(bodies)), "id int, body string")).orderBy("id").collect()
+    assert [r.valid for r in rows] == [True, True, True, False, False, False, False]
+    assert list(rows[5].failed_fields) == [FEATURES[0]]
