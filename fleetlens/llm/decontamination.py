@@ -14,7 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import bound_batches, stored
@@ -28,7 +28,7 @@ MAX_BROADCAST_CHARS = 100_000_000
 _NORMALISED = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
-_HITS = "array<struct<first:int,last:int,item:string>>"
+_HITS = "array<struct<first:int,last:int,start:int,end:int,item:string>>"
 _FOUND = f"struct<n_words:bigint,hits:{_HITS}>"
 
 
@@ -86,6 +86,15 @@ class WindowSet:
                 yield i, length, items[p]
 
 
+def _word_places(text: str) -> tuple[list[int], list[int]]:
+    """First character of each word, and the character after its last."""
+    data = text.encode()
+    is_word = np.frombuffer(data.translate(_NORMALISED), np.uint8) != 32
+    edge = np.diff(np.concatenate([[False], is_word, [False]]).astype(np.int8))
+    characters = np.concatenate([[0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)])
+    return characters[np.flatnonzero(edge == 1)].tolist(), characters[np.flatnonzero(edge == -1)].tolist()
+
+
 def _finder(spark: SparkSession, items: list[tuple[str, str]], window: int):
     shared = spark.sparkContext.broadcast(WindowSet(items, window))
 
@@ -97,12 +106,20 @@ def _finder(spark: SparkSession, items: list[tuple[str, str]], window: int):
             ids = pc.index_in(words, value_set=shared.value.vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)
             document = np.repeat(np.arange(len(part)), np.diff(bounds))
             found: list[list[dict]] = [[] for _ in range(len(part))]
+            places: dict[int, tuple[list[int], list[int]]] = {}
             for i, length, owners in shared.value.find(ids, document):
-                first = i - int(bounds[document[i]])
-                found[document[i]] += [{"first": first, "last": first + length, "item": item} for item in owners]
+                own = int(document[i])
+                if own not in places:
+                    places[own] = _word_places(part[own].as_py())
+                first = i - int(bounds[own])
+                last, (starts, ends) = first + length, places[own]
+                found[own] += [
+                    {"first": first, "last": last, "start": starts[first], "end": ends[last - 1], "item": item} for item in owners
+                ]
             counts.append(np.diff(bounds))
             hits += found
-        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("item", pa.string())]))
+        numbers = [(name, pa.int32()) for name in ("first", "last", "start", "end")]
+        kind = pa.list_(pa.struct([*numbers, ("item", pa.string())]))
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate([*counts, []]).astype(np.int64)), pa.array(hits, kind)], ["n_words", "hits"]
         )
@@ -121,7 +138,7 @@ def benchmark_hits(
     ``documents`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``.
     Returns one row per document: ``document`` (its row as a struct, whatever
     its columns), ``n_words`` and ``hits`` (first word, word after the last,
-    item).  An item shorter than a window is one window.  NULL and empty texts
+    the same in characters, item).  An item shorter than a window is one window.  NULL and empty texts
     have no words and no hits; an item without an id takes part under the name
     ``null``; repeated items and documents are judged each by itself.
     """
@@ -144,7 +161,7 @@ def benchmark_hits(
     return found
 
 
-def covered_words(hits: str | F.Column = "hits") -> F.Column:
+def covered_words(hits: str | Column = "hits") -> Column:
     """Number of words inside at least one hit."""
     spans = F.array_sort(F.transform(hits, lambda h: F.struct(h["first"].alias("first"), h["last"].alias("last"))))
     state = F.struct(F.lit(0).alias("last"), F.lit(0).cast("bigint").alias("words"))
@@ -159,20 +176,17 @@ def covered_words(hits: str | F.Column = "hits") -> F.Column:
     )
 
 
-def _without_hits(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    """Cut the words of all hits, with what stands between them, out of each text."""
-    kept = []
-    for text, spans in zip(texts.to_pylist(), hits.to_pylist()):
-        data = text.encode()
-        is_word = np.frombuffer(data.translate(_NORMALISED), np.uint8) != 32
-        edge = np.diff(np.concatenate([[False], is_word, [False]]).astype(np.int8))
-        starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        pieces, at = [], 0
-        for span in sorted(spans, key=lambda s: (s["first"], s["last"])):
-            pieces.append(data[at : max(at, starts[span["first"]])])
-            at = max(at, int(ends[span["last"] - 1]))
-        kept.append(b"".join([*pieces, data[at:]]).decode())
-    return pa.array(kept, pa.string())
+def _without_hits(text: Column) -> Column:
+    """``text`` without the words of all hits and what stands between them."""
+    return F.aggregate(
+        F.array_sort(F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end")))),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")),
+        lambda s, h: F.struct(
+            F.greatest(s["at"], h["end"]).alias("at"),
+            F.concat(s["kept"], F.substring(text, s["at"] + 1, F.greatest(F.lit(0), h["start"] - s["at"]))).alias("kept"),
+        ),
+        lambda s: F.concat(s["kept"], F.substring(text, s["at"] + 1, F.length(text))),
+    )
 
 
 def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, max_share: float = 0.5) -> DataFrame:
@@ -183,7 +197,7 @@ def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, max_share:
     ``n_chars``, where there is one, follows the new text.
     """
     found = benchmark_hits(documents, benchmark).where(covered_words() <= F.col("n_words") * max_share)
-    text = F.when(F.size("hits") > 0, F.arrow_udf(_without_hits, "string")(F.coalesce("document.text", F.lit("")), "hits")).otherwise(
+    text = F.when(F.size("hits") > 0, _without_hits(F.col("document.text"))).otherwise(
         F.col("document.text")
     )
     columns = []

@@ -58,13 +58,13 @@ def test_short_odd_and_repeated_items_in_one_or_more_parts(spark, max_chars):
 
 def test_spans_are_cut_out_and_mostly_copied_documents_dropped(spark):
     item = "what is the capital of the old kingdom by the sea"  # made up for the test
-    rows = [(1, f"Before, {item.upper()}? after that many more words of prose follow here and there.", 9), (2, item, 9), (3, None, 9), (4, "clean  text", 9)]
+    rows = [(1, f"Befôre, {item.upper()}? after that many more words of prose follow here and there.", 9), (2, item, 9), (3, None, 9), (4, "clean  text", 9)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     left = decontamination.remove_benchmark_text(documents, benchmark)
     assert left.columns == documents.columns
     assert {r.doc_id: (r.text, r.n_chars) for r in left.collect()} == {
-        1: ("Before, ? after that many more words of prose follow here and there.", 68), 3: (None, 9), 4: ("clean  text", 9),
+        1: ("Befôre, ? after that many more words of prose follow here and there.", 68), 3: (None, 9), 4: ("clean  text", 9),
     }
     assert decontamination.remove_benchmark_text(documents.limit(0), benchmark).collect() == []
     assert decontamination.remove_benchmark_text(documents, benchmark.limit(0)).count() == 4
