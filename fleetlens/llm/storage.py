@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.session import fresh_work_path
 
 
-MAX_BATCH = "8m"
+MAX_BATCH = "3m"
 
 
 def bound_batches(spark: SparkSession) -> None:

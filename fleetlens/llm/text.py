@@ -7,6 +7,7 @@ batch of very long texts needs no more memory than one of short ones.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,15 @@ _ASCII = bytes(range(256))
 LOWER = _ASCII.translate(bytes(b + 32 if 65 <= b <= 90 else b for b in range(256)))
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps Python workers for
+    later tasks, beside each other in an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library only
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts`` (NULL read as empty) of about ``limit``
     bytes; a longer text is a part of its own."""
@@ -31,7 +41,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(first, last - first)
         first = last
-    pa.default_memory_pool().release_unused()  # workers are kept for later tasks
+    _release_memory()
 
 
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
