@@ -178,3 +178,19 @@ def early_stopping_curve(spark: SparkSession, tables: str, run_path: str | None
 
     _, manifest = _boosting_run(spark, tables, run_path, settings)
     return curve_table(spark, manifest)
+
+
+def score_with_grown_model(spark: SparkSession, tables: str, run_path: str | None = None, settings=None) -> DataFrame:
+    """Score every labelled function with the model grown chunk by chunk.
+
+    A given ``run_path`` must hold a finished run; without one the run kept for
+    ``tables`` is used, and made first where there is none."""
+    from fleetlens.ml.boosting import BoostingRun
+
+    if run_path:
+        run = BoostingRun(spark, run_path, settings)
+    else:
+        run, _ = _boosting_run(spark, tables, None, settings)
+    return run.score(stratified_split_of(labelled_features(spark, tables))).select(
+        "hashfunction", "label", "split", "probability", "will_be_invoked"
+    )

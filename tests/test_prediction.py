@@ -104,7 +104,7 @@ def test_one_class_training_fails(spark):
 def test_continued_boosting_resumes_and_keeps_best_rounds(spark, small, scratch):
     from fleetlens.ml.boosting import BoostingRun, BoostingSettings, chunk_table, curve_table
 
-    settings = BoostingSettings(rounds_per_chunk=6, patience=3, block=4, chunks=5)
+    settings = BoostingSettings(rounds_per_chunk=6, patience=3, chunks=5)
     features = labelled_features(spark, small)
     run = BoostingRun(spark, scratch + "/run", settings)
     run.run(features, max_chunks=2)  # stops part way, as an interrupted run would
@@ -124,3 +124,10 @@ def test_continued_boosting_resumes_and_keeps_best_rounds(spark, small, scratch)
         else:
             assert c.trees_added == 0
         assert len(rounds) <= 6
+        if rounds:
+            assert len(rounds) == min(6, best[0].round + 3)
+    scored = p.score_with_grown_model(spark, small, scratch + "/run", settings).cache()
+    assert scored.count() == features.count()
+    assert exact_auc(scored.where("split = 'validation'")).first().auc == pytest.approx(chunks[-1].val_auc, abs=1e-12)
+    with pytest.raises(FileNotFoundError, match="no finished boosting run"):
+        p.score_with_grown_model(spark, small, scratch + "/no-run", settings)
