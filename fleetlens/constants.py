@@ -21,6 +21,13 @@ DURATIONS = "fn_durations"
 MEMORY = "app_memory"
 SCORE_REQUESTS = "score_requests"
 TRACE_TABLES = (INVOCATIONS, DURATIONS, MEMORY)
+
+# Names of the daily exports of the trace tables, lower-cased.
+EXPORT_FAMILIES = {
+    INVOCATIONS: "invocations_per_function_md",
+    DURATIONS: "function_durations_percentiles",
+    MEMORY: "app_memory_percentiles",
+}
 EXPECTED_DAYS = {INVOCATIONS: TRACE_DAYS, DURATIONS: TRACE_DAYS, MEMORY: MEMORY_DAYS}
 
 # Feature order of the model: training, scoring and importances all use it.

@@ -141,12 +141,6 @@ def minute_of_day(gm: Column | str) -> Column:
     return (gm - (day_of_minute(gm) - 1) * MINUTES_PER_DAY).cast("int")
 
 
-def day_label(day: Column | str) -> Column:
-    """Two-digit, zero-padded day, as in daily export names (``d01``)."""
-    day = F.col(day) if isinstance(day, str) else day
-    return F.format_string("%02d", day)
-
-
 def short_id(c: Column | str, length: int = 8) -> Column:
     """First ``length`` characters of an id; NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c

@@ -1,7 +1,8 @@
 """Reading the stored trace tables.
 
 A table lives at ``<root>/<name>.parquet``: one Parquet file, or a folder of
-files such as the day-partitioned output of the CSV ingest.  "Stored order"
+files.  Trace tables are also found where the CSV ingest writes them: in a
+folder named for the table or for its daily exports.  "Stored order"
 (file, then row position) is what the dashboard's "first N rows" questions
 mean; Parquet exposes it through the hidden ``_metadata`` columns, so it costs
 nothing when unused and never forces a sort of the whole table.
@@ -14,19 +15,26 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.constants import DURATIONS, INVOCATIONS, MEMORY, SCORE_REQUESTS
+from fleetlens.constants import DURATIONS, EXPORT_FAMILIES, INVOCATIONS, MEMORY, SCORE_REQUESTS
+from fleetlens.sources import storage
 
 STORED_FILE = "_stored_file"
 STORED_ROW = "_stored_row"
 
 
-def table_path(root: str, name: str) -> str:
-    return posixpath.join(root, f"{name}.parquet")
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where ``name`` is stored under ``root``."""
+    path = posixpath.join(root, f"{name}.parquet")
+    if name in EXPORT_FAMILIES and not storage.exists(spark, path):
+        for folder in (name, EXPORT_FAMILIES[name]):
+            if storage.exists(spark, posixpath.join(root, folder)):
+                return posixpath.join(root, folder)
+    return path
 
 
 def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False) -> DataFrame:
     """Read one stored table; ``ordered`` adds its stored-order columns."""
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(spark, root, name))
     return with_stored_order(df) if ordered else df
 
 
@@ -44,10 +52,6 @@ def stored_order() -> list[Column]:
     return [F.col(STORED_FILE).asc(), F.col(STORED_ROW).asc()]
 
 
-def drop_stored_order(df: DataFrame) -> DataFrame:
-    return df.drop(STORED_FILE, STORED_ROW)
-
-
 class TraceTables:
     """The trace tables under one root folder."""
 

@@ -72,7 +72,7 @@ def stream_combine_sparse(
     root = fresh_work_path(spark, "stream_sparse")
     output = output or posixpath.join(root, "series")
     checkpoint = checkpoint or posixpath.join(root, "checkpoint")
-    stream_sparse_series(spark, table_path(tables, INVOCATIONS), output, checkpoint)
+    stream_sparse_series(spark, table_path(spark, tables, INVOCATIONS), output, checkpoint)
     return spark.read.parquet(output)
 
 
@@ -106,7 +106,7 @@ def stream_function_statistics(
     root = fresh_work_path(spark, "stream_statistics")
     output = output or posixpath.join(root, "state")
     checkpoint = checkpoint or posixpath.join(root, "checkpoint")
-    stream_statistics(spark, table_path(tables, INVOCATIONS), output, checkpoint)
+    stream_statistics(spark, table_path(spark, tables, INVOCATIONS), output, checkpoint)
     return current_statistics(spark, output)
 
 
@@ -150,7 +150,7 @@ def stream_score_requests(
     root = fresh_work_path(spark, "stream_scores")
     output = output or posixpath.join(root, "out")
     checkpoint = checkpoint or posixpath.join(root, "checkpoint")
-    stream_scores(spark, table_path(tables, SCORE_REQUESTS), path, output, checkpoint)
+    stream_scores(spark, table_path(spark, tables, SCORE_REQUESTS), path, output, checkpoint)
     return spark.read.parquet(posixpath.join(output, "scored")).select(
         "request_id", "received_at", "probability", "will_be_invoked"
     )
