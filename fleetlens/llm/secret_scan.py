@@ -27,6 +27,8 @@ HEX_DIGITS = "0123456789abcdef"
 ALL_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Bits per character that a window must reach: of hexadecimal digits, of all characters.
 MIN_ENTROPY = {"hex": 2.8, "mixed": 3.7}
+# Hexadecimal digits of either case, letters and numbers among them, that stand alone or are joined to other parts.
+HEX_PART = r"(?i)(?<![a-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{20,}(?![a-z0-9])"
 
 # Harmless: UUIDs, dates and version numbers, paths and slugs made of plain words, integrity digests.
 ALLOWED = (
@@ -99,8 +101,8 @@ def peak_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Column:
 
 
 def _random_looking(match: Column) -> Column:
-    hexadecimal = match.rlike("^[0-9a-f]+$")
-    return F.when(hexadecimal, peak_entropy(match, HEX_DIGITS) >= MIN_ENTROPY["hex"]).otherwise(
+    hexadecimal = F.regexp_extract_all(match, F.lit(HEX_PART), F.lit(0))
+    return F.exists(hexadecimal, lambda part: peak_entropy(F.lower(part), HEX_DIGITS) >= MIN_ENTROPY["hex"]) | (
         peak_entropy(match, ALL_CHARACTERS) >= MIN_ENTROPY["mixed"]
     )
 
