@@ -5,7 +5,8 @@ keys and long hexadecimal strings.  Beside them, every long unbroken string
 with letters and digits is a candidate: a window slides over its characters,
 counts per character are kept up to date as one enters and one leaves, and
 the string is reported if the Shannon entropy of some window reaches the limit
-of its character class.  Strings of well-known harmless forms are left alone.
+of its character class.  Parts of well-known harmless forms are left out, and so
+are those that a pattern has found; what is left is judged by its own windows.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ MIN_ENTROPY = {"hex": 2.8, "mixed": 3.7}
 # Hexadecimal digits of either case, letters and numbers among them, that stand alone or are joined to other parts.
 HEX_PART = r"(?i)(?<![a-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{20,}(?![a-z0-9])"
 
-# Harmless: UUIDs, dates and version numbers, paths and slugs made of plain words, integrity digests.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}.*$"
-    r"|^[/_=-]*([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*[/_=-]*$"
-    r"|^sha(1|256|384|512)-.*$"
+# Harmless parts of a candidate: UUIDs, dates with or without a time, integrity digests of their full length at most.
+HARMLESS = (
+    r"(?<![A-Za-z0-9])([0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2,6}Z?)?"
+    r"|sha1-([0-9a-fA-F]{40}|[A-Za-z0-9+/_-]{1,27}=*)"
+    r"|sha256-([0-9a-fA-F]{64}|[A-Za-z0-9+/_-]{1,43}=*)"
+    r"|sha384-([0-9a-fA-F]{96}|[A-Za-z0-9+/_-]{1,64})"
+    r"|sha512-([0-9a-fA-F]{128}|[A-Za-z0-9+/_-]{1,86}=*))(?![A-Za-z0-9])"
 )
+# Harmless as a whole: paths and slugs made of plain words and short numbers.
+PLAIN = r"^[/_=-]*([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*[/_=-]*$"
 
 _SPANS = "array<struct<start:int,end:int,match:string>>"
 
@@ -107,13 +112,44 @@ def _random_looking(match: Column) -> Column:
     )
 
 
+def _rest(candidate: Column, known: Column) -> Column:
+    """The parts of ``candidate`` that lie outside all ``known`` spans and are candidates themselves."""
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    harmless = F.transform(
+        spans(candidate["match"], HARMLESS), lambda s: span(candidate["start"] + s["start"], candidate["start"] + s["end"])
+    )
+    inside = F.filter(known, lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
+    cuts = F.concat(F.transform(inside, lambda s: span(s["start"], s["end"])), harmless, F.array(span(candidate["end"], candidate["end"])))
+
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(
+            start.alias("start"), end.alias("end"), F.substring(candidate["match"], start - candidate["start"] + 1, end - start).alias("match")
+        )
+
+    parts = F.aggregate(
+        F.array_sort(cuts),
+        F.struct(candidate["start"].alias("at"), F.array().cast(_SPANS).alias("done")),
+        lambda state, cut: F.struct(
+            F.greatest(state["at"], cut["end"]).alias("at"),
+            F.when(cut["start"] > state["at"], F.concat(state["done"], F.array(part(state["at"], cut["start"]))))
+            .otherwise(state["done"])
+            .alias("done"),
+        ),
+        lambda state: state["done"],
+    )
+    return F.filter(parts, lambda p: p["match"].rlike(CANDIDATE))
+
+
 def find_secrets(texts: DataFrame) -> DataFrame:
     """Add ``secrets`` to the rows of ``texts``, which are returned as the struct ``document``.
 
     ``secrets`` has, in order of place, ``kind`` (assign, access, hex, entropy),
     ``start`` and ``end`` (exclusive, in characters).  Pattern matches are all
-    reported; an entropy match only where none of them lies.  NULL and empty
-    texts have none.
+    reported; an entropy match covers what they and harmless parts leave of a
+    string.  NULL and empty texts have none.
     """
     text = F.coalesce(F.col("document.text"), F.lit(""))
     found = texts.select(F.struct("*").alias("document")).select(
@@ -132,12 +168,8 @@ def find_secrets(texts: DataFrame) -> DataFrame:
         )
 
     found = found.withColumn("base", F.concat(named("assign", 0), named("access", 1), named("hex", 2)))
-    entropy = F.filter(
-        "candidates",
-        lambda c: ~F.exists("base", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-        & ~c["match"].rlike(ALLOWED)
-        & _random_looking(c["match"]),
-    )
+    rest = F.flatten(F.transform("candidates", lambda c: _rest(c, F.col("base"))))
+    entropy = F.filter(rest, lambda c: ~c["match"].rlike(PLAIN) & _random_looking(c["match"]))
     found = found.withColumn("entropy", F.when(F.size("candidates") > 0, entropy).otherwise(F.col("candidates")))
     return found.select("document", F.array_sort(F.concat("base", named("entropy", 3))).alias("secrets"))
 
