@@ -5,7 +5,8 @@ length.  Output shards draw how many blocks to take from each source from a
 multinomial distribution over what is left of the sources' targets.  The n-th
 block taken from a source is looked up through a pseudorandom permutation of
 its blocks, a new one for each pass, so every block is taken once before any is
-taken again, and no shard holds a run of neighbours.
+taken again, and no shard holds a run of neighbours.  The mix is these blocks,
+packed by shard and slot; what it takes from each document is read from them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ BUCKET_ROWS = 50_000
 SEED = 17
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_SPACE = " \t\n\x0b\x0c\r"
 
 
 def targets(sizes: list[int], weights: list[float], max_repeats: float = MAX_REPEATS) -> list[float]:
@@ -156,32 +158,47 @@ class Mixture:
             F.expr("index div blocks").alias("turn"),
         )
 
-    def pieces(self) -> DataFrame:
-        """What the mix takes: for each slot and each document in its block,
-        ``first`` (word in the document) and ``words``.  Order by ``shard``,
-        ``slot`` and ``start`` for the mixed stream."""
-        length = F.lit(self.block_words)
-        spans = (
-            self.streams.where("size > 0")
-            .select("number", "start", "size", F.col("document.doc_id").alias("doc_id"))
-            .withColumn("block", F.explode(F.sequence(F.expr(f"start div {self.block_words}"), F.expr(f"(start + size - 1) div {self.block_words}"))))
-            .withColumn("first", F.greatest(F.lit(0), F.col("block") * length - F.col("start")))
-            .withColumn("words", F.least("size", (F.col("block") + 1) * length - F.col("start")) - F.col("first"))
+    def packed(self) -> DataFrame:
+        """The mix itself: one row per ``shard`` and ``slot`` with the ``text`` of
+        its block, beside ``number``, ``turn`` and ``parts``.
+
+        ``parts`` are the pieces of documents in the block: ``start`` of the
+        document in its stream, ``first`` (word in the document), ``words``, and
+        ``piece``, their text with the white space around it."""
+        cut = F.arrow_udf(_cut, "array<struct<first:bigint,words:bigint,piece:string>>")
+        pieces = self.streams.where("size > 0").select(
+            "number", "start", F.posexplode(cut(F.col("document.text"), "start", F.lit(self.block_words).cast("bigint"))).alias("place", "part")
         )
-        # Both sides grow with the corpus, though the plan of the slots looks small: never broadcast them.
-        return self.slots.hint("merge").join(spans, ["number", "block"]).select(
-            "shard", "slot", "turn", "number", "start", "doc_id", "first", "words"
+        blocks = (
+            pieces.select("number", "start", (F.expr(f"start div {self.block_words}") + F.col("place")).alias("block"), "part.*")
+            .groupBy("number", "block")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "first", "words", "piece"))).alias("parts"))
         )
+        text = F.array_join(F.transform("parts", lambda part: F.btrim(part["piece"], F.lit(_SPACE))), " ")
+        # Both sides grow with the corpus, though the plan of the slots looks small: never broadcast them.
+        return self.slots.hint("merge").join(blocks, ["number", "block"]).select("shard", "slot", "number", "turn", text.alias("text"), "parts")
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The words in ``spans`` of each text, with the white space between them."""
+def _cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+    """Each text, cut where its source's stream passes from one block to the next."""
     word, out = re.compile(_WORD), []
-    for text, own in zip(texts, spans):
-        text, own = text.as_py(), own.as_py()
-        places = [m.span() for m in word.finditer(text)] if own else []
-        out.append(" ".join(text[places[s["first"]][0] : places[s["last"] - 1][1]] for s in own))
-    return pa.array(out, pa.string())
+    for text, start, length in zip(texts.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
+        places = [m.start() for m in word.finditer(text)]
+        first = [0, *range(length - start % length, len(places), length)]
+        at = [0, *(places[i] for i in first[1:]), len(text)]
+        ends = [*first[1:], len(places)]
+        out.append([{"first": i, "words": j - i, "piece": text[a:b]} for i, j, a, b in zip(first, ends, at, at[1:])])
+    return pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64()), ("piece", pa.string())])))
+
+
+def mixed_blocks(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """The mix as blocks of equal length: ``shard``, ``slot``, ``source`` and ``text``.
+
+    Order by ``shard`` and ``slot`` for the mixed stream.  The last block of a
+    source may be shorter.
+    """
+    mix = Mixture(documents, weights)
+    return mix.packed().join(F.broadcast(mix.sources), "number").select("shard", "slot", "source", "text")
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -194,31 +211,21 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS)
     separate documents.
     """
     mix = Mixture(documents, weights)
-    merged = F.aggregate(  # neighbouring blocks become one span
-        F.array_sort(F.collect_list(F.struct("first", (F.col("first") + F.col("words")).alias("last")))),
-        F.array().cast("array<struct<first:bigint,last:bigint>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["last"] == s["first"]),
-            F.concat(
-                F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(F.struct(F.try_element_at(done, F.lit(-1))["first"].alias("first"), s["last"].alias("last"))),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
+    taken = (
+        mix.packed()
+        .select("number", "turn", F.explode("parts").alias("part"))
+        .groupBy("number", "part.start", "turn")
+        .agg(F.array_sort(F.collect_list(F.struct("part.first", "part.piece"))).alias("pieces"), F.sum("part.words").alias("words"))
+        .select("number", "start", "words", F.array_join("pieces.piece", "").alias("mixed_text"))
     )
-    taken = mix.pieces().groupBy("number", "start", "turn").agg(merged.alias("spans"), F.sum("words").alias("words"))
-    rows = mix.streams.where("size > 0").join(taken, ["number", "start"])
-    whole = F.col("words") == F.col("size")
-    text = F.when(whole, F.col("document.text")).otherwise(
-        F.arrow_udf(_cut, "string")(
-            F.when(whole, F.lit("")).otherwise(F.col("document.text")),
-            F.when(whole, F.array().cast("array<struct<first:bigint,last:bigint>>")).otherwise(F.col("spans")),
-        )
-    )
-    columns = {f.name: F.col("document").getField(f.name) for f in documents.schema}
+    others = [F.col("document").getField(f.name).alias(f"of_{f.name}") for f in documents.schema if f.name not in ("text", "n_chars")]
+    rows = mix.streams.where("size > 0").select("number", "start", "size", *others).join(taken, ["number", "start"])
+    text = F.when(F.col("words") == F.col("size"), F.col("mixed_text")).otherwise(F.btrim("mixed_text", F.lit(_SPACE)))
+    columns = {f.name: F.col(f"of_{f.name}") for f in documents.schema}
     columns["text"] = F.col("mixed_text")
     if "n_chars" in columns:
         columns["n_chars"] = F.length("mixed_text")
-    return rows.select("document", text.alias("mixed_text")).select(
+    return rows.withColumn("mixed_text", text).select(
         *(columns[f.name].cast(f.dataType).alias(f.name) for f in documents.schema)
     )
 
@@ -227,11 +234,9 @@ def mixture_report(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of all stored documents takes from each, beside its
     source's size and target."""
     mix = Mixture(read_table(spark, tables, "documents").select("doc_id", "text", "source"))
-    mix.streams = stored(
-        mix.streams.select(F.struct("document.doc_id").alias("document"), "size", "number", "source_size", "target", "start"),
-        "mix-streams",
-    )
-    taken = mix.pieces().groupBy("number", "start").agg(F.sum("words").alias("taken"))
+    parts = F.transform("parts", lambda part: part.dropFields("piece")).alias("parts")
+    packed = stored(mix.packed().select("shard", "slot", "number", "text", parts), "mixed-blocks")
+    taken = packed.select("number", F.explode("parts").alias("part")).groupBy("number", "part.start").agg(F.sum("part.words").alias("taken"))
     words = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0)
     return mix.streams.join(taken, ["number", "start"], "left").select(
         F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target", words.cast("bigint").alias("taken")

@@ -53,6 +53,21 @@ def test_mixed_rows_hold_words_near_target(spark, documents):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mixed_documents(documents.repartition(3)).collect()))
 
 
+def test_blocks_are_packed_by_shard_as_drawn(spark, documents):
+    mix = mixing.Mixture(documents, shard_blocks=50)
+    rows = mix.packed().collect()
+    split = re.compile(r"[^\x20\x09-\x0D]+").findall
+    assert len({(r.shard, r.slot) for r in rows}) == len(rows)
+    sizes = Counter(r.shard for r in rows)
+    assert len(sizes) > 2 and all(sizes[shard] == 50 for shard in range(len(sizes) - 1))
+    short = {(r.number, r.text) for r in rows if len(split(r.text)) != mixing.BLOCK_WORDS}
+    assert len(short) <= 3 and all(sum(p.words for p in r.parts) == len(split(r.text)) for r in rows)
+    blocks = mixing.mixed_blocks(documents).collect()
+    words = Counter(word for r in blocks for word in split(r.text))
+    assert words == Counter(word for r in mixing.mixed_documents(documents).collect() for word in split(r.text))
+    assert {r.source for r in blocks} == {"a", "b", None}
+
+
 def test_stored_documents(spark, small):
     rows = mixing.mixture_report(spark, small).collect()
     texts = {r.doc_id: r for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
