@@ -153,6 +153,27 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, max_group
     return tiles.groupBy("anchor", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _row_key() -> F.Column:
+    """Tells rows apart that share a ``doc_id`` or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _grouped(documents: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``row_key`` and ``print`` of every row; and for each ``print``
+    its ``component``, its smallest ``doc_id`` and its first row, NULL ids last."""
+    bound_batches(documents.sparkSession)
+    marked = stored(
+        documents.select("doc_id", _row_key().alias("row_key"), fingerprint("text", shingle).alias("print")), "fingerprints"
+    )
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first_doc"), F.min(row).alias("first_row"))
+    groups = connected_components(fingerprint_links(distinct, distance))
+    reached = distinct.join(groups, distinct["print"] == groups["node"], "left").select(
+        "print", "first_doc", "first_row", F.coalesce("component", "print").alias("component")
+    )
+    return marked, reached
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -163,15 +184,9 @@ def near_duplicate_groups(
     compared, so copies cost nothing.  NULL, empty and blank texts have
     fingerprint 0 and link like any other; repeated rows get equal results.
     """
-    bound_batches(documents.sparkSession)
-    marked = stored(documents.select("doc_id", fingerprint("text", shingle).alias("print")), "fingerprints")
-    distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first_doc"))
-    groups = connected_components(fingerprint_links(distinct, distance))
-    reached = distinct.join(groups, distinct["print"] == groups["node"], "left").select(
-        "print", "first_doc", F.coalesce("component", "print").alias("component")
-    )
+    marked, reached = _grouped(documents, shingle, distance)
     least = reached.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return marked.join(reached.join(least, "component").select("print", "component_id"), "print")
+    return marked.drop("row_key").join(reached.join(least, "component").select("print", "component_id"), "print")
 
 
 def without_near_duplicates(
@@ -179,10 +194,14 @@ def without_near_duplicates(
 ) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` are kept once.
+    A document without ``doc_id`` stays only if no other of its group has one.
+    Different texts under one ``doc_id`` are judged as separate documents.
     """
-    kept = near_duplicate_groups(documents, shingle, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    _, reached = _grouped(documents, shingle, distance)
+    kept = reached.groupBy("component").agg(F.min("first_row").alias("kept")).select("kept.doc_id", "kept.row_key")
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), _row_key().alias("key"))
+    same = (F.col("key") == F.col("row_key")) & F.col("id").eqNullSafe(F.col("doc_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "key"]).select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -79,3 +79,10 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept) == [3, 4, 9]
     empty = spark.createDataFrame([], "doc_id long, text string, component string")
     assert near_duplicates.without_near_duplicates(empty).collect() == []
+
+
+def test_documents_without_id_and_texts_that_share_one_are_kept_apart(spark):
+    texts = ["the quick brown fox jumps over the lazy dog", "something else entirely stands here", "a third text of its own", "and a fourth one"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[3])]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=lambda r: texts.index(r.text)) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
