@@ -191,10 +191,15 @@ def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 
 
 def repeated_ranges(documents: DataFrame, window: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
-    """``doc_id`` and ``ranges``: the word ranges of each document that are
-    covered by windows which also start in a document with a smaller id."""
+    """``doc_id``, ``text_key`` and ``ranges``: the word ranges of each text that
+    are covered by windows which also start in a document with a smaller id.
+
+    ``documents`` has ``doc_id``, ``text`` and ``text_key``, which tells apart
+    texts that share an id."""
     blocks = stored(
-        documents.select("doc_id", F.explode(_blocks(window, rounds)("text")).alias("block")).select("doc_id", "block.*"),
+        documents.select("doc_id", "text_key", F.explode(_blocks(window, rounds)("text")).alias("block")).select(
+            "doc_id", "text_key", "block.*"
+        ),
         "repeat-blocks",
     )
     shared = (
@@ -210,27 +215,28 @@ def repeated_ranges(documents: DataFrame, window: int = WINDOW, rounds: int = RO
     blocks = stored(blocks.join(shared, "symbol"), "shared-blocks")
     origin = blocks.groupBy("symbol", "content").agg(F.min("doc_id").alias("origin"))
     blocks = blocks.join(origin, ["symbol", "content"])
-    copies = blocks.where("doc_id > origin").select("doc_id", "first", (F.col("first") + F.col("windows") + window - 1).alias("last"))
+    copies = blocks.where("doc_id > origin").select(
+        "doc_id", "text_key", "first", (F.col("first") + F.col("windows") + window - 1).alias("last")
+    )
 
     edges = (
         blocks.where("doc_id = origin and varied")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_key")
         .agg(F.collect_list(F.struct("first", "windows")).alias("asked"))
     )
     singles = stored(
-        documents.select("doc_id", "text")
-        .join(edges, "doc_id")
-        .select("doc_id", F.explode(_single_windows(window)("text", "asked")).alias("window"))
-        .select("doc_id", "window.*"),
+        documents.join(edges, ["doc_id", "text_key"])
+        .select("doc_id", "text_key", F.explode(_single_windows(window)("text", "asked")).alias("window"))
+        .select("doc_id", "text_key", "window.*"),
         "edge-windows",
     )
     earliest = singles.groupBy("one", "two").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("most"))
     repeats = (
         singles.join(earliest.where("origin < most"), ["one", "two"])
         .where("doc_id > origin")
-        .select("doc_id", "first", (F.col("first") + window).alias("last"))
+        .select("doc_id", "text_key", "first", (F.col("first") + window).alias("last"))
     )
-    return copies.union(repeats).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    return copies.union(repeats).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
@@ -240,15 +246,15 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = RO
     document with a smaller ``doc_id``; this is judged on the input, not on what
     is left of it.  Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``
     (the words left, joined by single spaces).  NULL and empty texts have no
-    words.  Rows with the same ``doc_id`` count as one document: they don't
-    remove each other's words, and a range found in one applies to all.
+    words.  Texts with the same ``doc_id`` don't remove each other's words; what
+    each shares with earlier documents is removed from it alone.
     """
     bound_batches(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     ranges = repeated_ranges(texts, window, rounds)
     none = F.array().cast("array<struct<first:int,last:int>>")
     return (
-        texts.join(ranges, "doc_id", "left")
+        texts.join(ranges, ["doc_id", "text_key"], "left")
         .select("doc_id", F.arrow_udf(_without, "struct<n_words:bigint,n_removed:bigint,kept:string>")("text", F.coalesce("ranges", none)).alias("left"))
         .select("doc_id", "left.*")
     )

@@ -47,3 +47,12 @@ def test_no_documents_and_repeated_rows(spark):
     text = " ".join(map(str, range(80)))
     twice = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_removed) for r in repeats.without_repeats(twice).collect()) == [(1, 0), (1, 0), (2, 80)]
+
+
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    shared, clean, other = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    rows = [(1, shared), (2, f"{clean} {shared} {other}"), (2, f"{other} {clean}"), (2, "short"), (3, f"{shared} end")]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept) for r in found) == [
+        (1, 0, shared), (2, 0, f"{other} {clean}"), (2, 0, "short"), (2, 80, f"{clean} {other}"), (3, 80, "end"),
+    ]
