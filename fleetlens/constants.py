@@ -49,9 +49,11 @@ MAX_LEAVES = 63
 MIN_ROWS_PER_LEAF = 20
 FEATURE_FRACTION = 0.8
 ROW_FRACTION = 0.8
+ROWS_SAMPLED_FOR = 5  # rounds that use the same sample of rows
 TRAIN_CHUNKS = 5
 ROUNDS_PER_CHUNK = 100
 EARLY_STOPPING_ROUNDS = 50
+MAX_TREES = TRAIN_CHUNKS * ROUNDS_PER_CHUNK
 SPLIT_SEED = 42
 VALIDATION_FRACTION_DENOMINATOR = 5  # one fifth of each class is held out
 DECISION_THRESHOLD = 0.5

@@ -9,15 +9,21 @@ run on its own.  The store belongs to the running Spark application.
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.constants import FEATURES, SPLIT_SEED
+from fleetlens.ml.boosting import BoostingRun, chunk_table, curve_table
 from fleetlens.ml.metrics import classification_report_of, exact_auc
-from fleetlens.ml.model import feature_importance_of, load_model, save_training, score, train_on_features
+from fleetlens.ml.model import (
+    feature_importance_of,
+    load_model,
+    load_report,
+    save_model,
+    save_training,
+    score,
+    train_on_features,
+)
 from fleetlens.ml.split import chunk_sizes, class_weights_of, stratified_split_of, with_chunks
 from fleetlens.plans.activity import labelled_features
 from fleetlens.plans.requests import validate_requests
@@ -59,12 +65,8 @@ def train_invocation_model(spark: SparkSession, tables: str, model_path: str | N
     older one) with its validation scores and report, and return the
     validation functions with their probabilities and decisions."""
     path = model_path or default_model_path(spark, tables)
-    result = train_on_features(labelled_features(spark, tables))
-    try:
-        save_training(result, path)
-    finally:
-        result.validation.unpersist()
-    return spark.read.parquet(posixpath.join(path, "_validation"))
+    save_training(spark, train_on_features(labelled_features(spark, tables)), path)
+    return validation_scores(spark, tables, path)
 
 
 def ensure_model(spark: SparkSession, tables: str, model_path: str | None = None) -> str:
@@ -74,14 +76,14 @@ def ensure_model(spark: SparkSession, tables: str, model_path: str | None = None
         load_model(spark, model_path)
         return model_path
     path = default_model_path(spark, tables)
-    if not storage.exists(spark, posixpath.join(path, "_report.json")):
+    if load_report(spark, path) is None:
         train_invocation_model(spark, tables, path)
     return path
 
 
 def validation_scores(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
     path = ensure_model(spark, tables, model_path)
-    return spark.read.parquet(posixpath.join(path, "_validation"))
+    return spark.read.parquet(load_report(spark, path)["validation"])
 
 
 def validation_auc(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
@@ -93,7 +95,7 @@ def classification_report(spark: SparkSession, tables: str, model_path: str | No
 
 
 def feature_importance(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
-    return feature_importance_of(load_model(spark, ensure_model(spark, tables, model_path)))
+    return feature_importance_of(spark, load_model(spark, ensure_model(spark, tables, model_path)))
 
 
 def model_roundtrip_scores(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
@@ -101,9 +103,9 @@ def model_roundtrip_scores(spark: SparkSession, tables: str, model_path: str | N
     labelled function with both copies."""
     model = load_model(spark, ensure_model(spark, tables, model_path))
     target = fresh_work_path(spark, "roundtrip_model")
-    model.write().overwrite().save(target)
+    save_model(spark, model, target)
     fresh = spark.newSession()
-    reloaded = PipelineModel.read().session(fresh).load(target)
+    reloaded = load_model(fresh, target)
     features = labelled_features(spark, tables)
     before = score(model, features).select("hashfunction", F.col("probability").alias("probability_before"))
     after = score(reloaded, labelled_features(fresh, tables)).select(
@@ -154,8 +156,6 @@ def retire_candidates_by_app(spark: SparkSession, tables: str, model_path: str |
 
 
 def _boosting_run(spark: SparkSession, tables: str, run_path: str | None, settings=None):
-    from fleetlens.ml.boosting import BoostingRun
-
     path = run_path or storage.output_for(spark, f"boosting/{spark.sparkContext.applicationId}", tables)
     run = BoostingRun(spark, path, settings)
     return run, run.run(labelled_features(spark, tables))
@@ -165,8 +165,6 @@ def continued_boosting(spark: SparkSession, tables: str, run_path: str | None =
     """Grow the classifier chunk by chunk; one row per chunk with the trees it
     added, the trees so far and the validation AUC after it.  A run stopped
     part way resumes after its last saved chunk."""
-    from fleetlens.ml.boosting import chunk_table
-
     _, manifest = _boosting_run(spark, tables, run_path, settings)
     return chunk_table(spark, manifest)
 
@@ -174,8 +172,6 @@ def continued_boosting(spark: SparkSession, tables: str, run_path: str | None =
 def early_stopping_curve(spark: SparkSession, tables: str, run_path: str | None = None, settings=None) -> DataFrame:
     """Validation AUC after every fitted round of every chunk of the
     continued-boosting run, marking each chunk's best round."""
-    from fleetlens.ml.boosting import curve_table
-
     _, manifest = _boosting_run(spark, tables, run_path, settings)
     return curve_table(spark, manifest)
 
@@ -185,8 +181,6 @@ def score_with_grown_model(spark: SparkSession, tables: str, run_path: str | Non
 
     A given ``run_path`` must hold a finished run; without one the run kept for
     ``tables`` is used, and made first where there is none."""
-    from fleetlens.ml.boosting import BoostingRun
-
     if run_path:
         run = BoostingRun(spark, run_path, settings)
     else:

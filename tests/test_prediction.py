@@ -113,7 +113,7 @@ def test_continued_boosting_resumes_and_keeps_best_rounds(spark, small, scratch)
     manifest = resumed.run(features)
     chunks = chunk_table(spark, manifest).orderBy("chunk").collect()
     assert [c.chunk for c in chunks] == [1, 2, 3, 4, 5]
-    assert chunks[-1].trees_total == sum(c.trees_added for c in chunks) == len(resumed.trees())
+    assert chunks[-1].trees_total == sum(c.trees_added for c in chunks) == len(resumed.model().trees)
     curve = curve_table(spark, manifest).collect()
     for c in chunks:
         rounds = sorted((r for r in curve if r.chunk == c.chunk), key=lambda r: r.round)
