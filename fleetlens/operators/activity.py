@@ -96,6 +96,27 @@ def activity_state(rows: DataFrame) -> DataFrame:
     return state.where(F.col("_positive_cells") > 0).drop("_positive_cells")
 
 
+def statistics_between(rows: DataFrame, first_day: int, last_day: int, horizon_last_day: int, part_days: int = 3) -> DataFrame:
+    """Statistics of the history ``first_day..last_day`` from :func:`row_activity` rows.
+
+    ``early`` and ``recent`` are its first and last ``part_days``; the target is what
+    comes after it, up to ``horizon_last_day``."""
+    day, total = F.col("day"), F.col("pos_total")
+    state = rows.where(day.between(first_day, horizon_last_day)).groupBy("hashfunction").agg(
+        *_state_aggregates(
+            day <= last_day,
+            total,
+            F.col("pos_minutes"),
+            F.when(F.col("pos_minutes") > 0, day_bit(day)),
+            F.col("pos_max"),
+            F.when(day > last_day - part_days, total).otherwise(0),
+            F.when(day < first_day + part_days, total).otherwise(0),
+            F.when(day > last_day, total),
+        )
+    )
+    return statistics_from_state(state)
+
+
 def activity_state_from_sparse(sparse: DataFrame) -> DataFrame:
     """The same state computed from a stored sparse series
     (hashfunction, invocations, global_minute): one partial-aggregated pass

@@ -82,8 +82,8 @@ def store_sparse_series(invocations: DataFrame, output: str) -> SparseSeriesRepo
 
 def combine_sparse_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Reshape all daily invocation rows into the stored sparse series and read it back."""
-    output = output or storage.output_for(spark, "sparse_series", tables)
-    report = store_sparse_series(TraceTables(spark, tables).invocations(), output)
+    with storage.published(spark, "sparse_series", tables, output) as output:
+        report = store_sparse_series(TraceTables(spark, tables).invocations(), output)
     if len(report.missing_days) == TRACE_DAYS:  # nothing was written; an earlier run's series may lie there
         return spark.createDataFrame([], SPARSE_SCHEMA)
     return spark.read.parquet(output)
@@ -114,13 +114,33 @@ def rebuild_wide_from_sparse(spark: SparkSession, tables: str) -> DataFrame:
     return dense_minutes(sparse_series(TraceTables(spark, tables).invocations()))
 
 
+def row_summaries(invocations: DataFrame) -> DataFrame:
+    """What day-level jobs need of every invocation row, without its minute columns."""
+    keys = ["day", "hashowner", "hashapp", "hashfunction", "trigger"]
+    return with_positive_summary(invocations, keys, positions=True).select(
+        *keys,
+        F.col("pos_total").alias("invocations"),
+        F.col("pos_minutes").cast("int").alias("active_minutes"),
+        F.col("pos_max").alias("peak_invocations"),
+        F.col("first_pos_minute").alias("first_minute"),
+        F.col("last_pos_minute").alias("last_minute"),
+    )
+
+
+def daily_row_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store a summary of every invocation row, in place of an older one, and read it back."""
+    with storage.published(spark, "row_summary", tables, output) as output:
+        row_summaries(TraceTables(spark, tables).invocations()).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 # ---------------------------------------------------------- repeated raw rows
 
 
 def dedup_invocation_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the invocation table with exact repeats collapsed, and read it back."""
-    output = output or storage.output_for(spark, "dedup_invocations", tables)
-    distinct_wide_rows(TraceTables(spark, tables).invocations()).write.mode("overwrite").parquet(output)
+    with storage.published(spark, "dedup_invocations", tables, output) as output:
+        distinct_wide_rows(TraceTables(spark, tables).invocations()).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -303,6 +323,18 @@ FROM keys k CROSS JOIN (SELECT CAST(range AS INTEGER) AS minute FROM range(1, 14
 LEFT JOIN per_minute p ON p.hashfunction = k.hashfunction AND p.day = k.day AND p.minute = g.minute
 GROUP BY k.hashfunction, k.day"""
 
+DAILY_ROW_SUMMARY_SQL = """
+WITH p AS (
+    SELECT day, hashowner, hashapp, hashfunction, trigger, list_value(*COLUMNS('^m[0-9]+$')) AS cells FROM fn_invocations
+), a AS (
+    SELECT *, list_filter(cells, lambda x: x > 0) AS above,
+           list_filter(range(1, 1441), lambda i: cells[i] > 0) AS minutes FROM p
+)
+SELECT day, hashowner, hashapp, hashfunction, trigger, CAST(coalesce(list_sum(above), 0) AS BIGINT) AS invocations,
+       CAST(len(above) AS INTEGER) AS active_minutes, list_max(above) AS peak_invocations,
+       CAST(list_min(minutes) AS INTEGER) AS first_minute, CAST(list_max(minutes) AS INTEGER) AS last_minute
+FROM a"""
+
 DEDUP_INVOCATION_ROWS_SQL = """
 SELECT day, hashowner, hashapp, hashfunction, trigger, minute_counts, CAST(count(*) AS BIGINT) AS copies
 FROM (SELECT day, hashowner, hashapp, hashfunction, trigger,

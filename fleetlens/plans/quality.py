@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.constants import TRACE_TABLES
 from fleetlens.operators.quality import classify_rows, clean, quarantined, reason_counts
+from fleetlens.session import cut_lineage
 from fleetlens.sources import storage
 from fleetlens.sources.trace import TraceTables
 
@@ -21,22 +23,17 @@ def quarantine_trace_rows(spark: SparkSession, tables: str, output: str | None =
     reason; ``<output>/quarantine/<table>`` holds each distinct bad row with
     its ``reasons`` and the number of stored rows it stands for.
     """
-    output = output or storage.output_for(spark, "quarantine", tables)
     t = TraceTables(spark, tables)
-    counts = None
-    for name in TRACE_TABLES:
-        df = t.table(name)
-        # Classified rows feed two writes; persisting them avoids a second
-        # scan and aggregation of the table.
-        classified = classify_rows(df, name).persist()
-        try:
+    counts = []
+    with storage.published(spark, "quarantine", tables, output) as output:
+        for name in TRACE_TABLES:
+            df = t.table(name)
+            # Saved once for both writes, where executors that are lost can't take it with them.
+            classified = cut_lineage(classify_rows(df, name))
             clean(classified, df.columns).write.mode("overwrite").parquet(posixpath.join(output, "clean", name))
             quarantined(classified).write.mode("overwrite").parquet(posixpath.join(output, "quarantine", name))
-        finally:
-            classified.unpersist()
-        part = reason_counts(spark.read.parquet(posixpath.join(output, "quarantine", name)), name)
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+            counts.append(reason_counts(spark.read.parquet(posixpath.join(output, "quarantine", name)), name))
+    return reduce(DataFrame.unionByName, counts)
 
 
 QUARANTINE_TRACE_ROWS_SQL = """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.constants import FEATURES
 from fleetlens.functions.requests import with_feature_values
+from fleetlens.session import cut_lineage
 from fleetlens.sources import storage
 from fleetlens.sources.trace import TraceTables
 
@@ -26,13 +27,10 @@ def validate_score_requests(spark: SparkSession, tables: str, output: str | None
     Writes ``<output>/valid`` and ``<output>/rejected`` (rejected rows name
     their failed fields) and returns every validated row.
     """
-    output = output or storage.output_for(spark, "validated_requests", tables)
-    checked = validate_requests(TraceTables(spark, tables).score_requests()).persist()
-    try:
+    with storage.published(spark, "validated_requests", tables, output) as output:
+        checked = cut_lineage(validate_requests(TraceTables(spark, tables).score_requests()))
         checked.where("valid").write.mode("overwrite").parquet(posixpath.join(output, "valid"))
         checked.where("NOT valid").write.mode("overwrite").parquet(posixpath.join(output, "rejected"))
-    finally:
-        checked.unpersist()
     stored = spark.read.parquet(posixpath.join(output, "valid")).unionByName(
         spark.read.parquet(posixpath.join(output, "rejected"))
     )

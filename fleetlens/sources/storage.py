@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +82,24 @@ def output_for(spark: SparkSession, kind: str, source: str) -> str:
     shared working area, so rerunning a job replaces its earlier output."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return work_path(spark, kind, f"{posixpath.basename(source.rstrip('/')) or 'root'}-{digest}")
+
+
+@contextmanager
+def published(spark: SparkSession, kind: str, source: str, output: str | None = None) -> Iterator[str]:
+    """The folder for one run of a job: ``output`` where given, else a new version.
+
+    A new version becomes the current one when the run has ended without an
+    error.  Earlier versions stay as they are, so results already handed out can
+    still be read; how long to keep them is up to the owner of the storage."""
+    if output:
+        yield output
+        return
+    home = output_for(spark, kind, source)
+    version = posixpath.join(home, f"version-{uuid.uuid4().hex}")
+    yield version
+    write_text(spark, posixpath.join(home, "current"), version)
+
+
+def current_version(spark: SparkSession, kind: str, source: str) -> str | None:
+    """The folder that the latest finished run of a job has published, if any."""
+    return read_text(spark, posixpath.join(output_for(spark, kind, source), "current"))

@@ -14,6 +14,7 @@ CASES = [
     (a.function_active_days, a.FUNCTION_ACTIVE_DAYS_SQL),
     (a.sparse_daily_summary, a.SPARSE_DAILY_SUMMARY_SQL),
     (a.rebuild_wide_from_sparse, a.REBUILD_WIDE_FROM_SPARSE_SQL),
+    (a.daily_row_summary, a.DAILY_ROW_SUMMARY_SQL),
     (a.dedup_invocation_rows, a.DEDUP_INVOCATION_ROWS_SQL),
     (a.refresh_function_statistics, a.FUNCTION_STATISTICS_SQL),
 ]
@@ -135,3 +136,14 @@ def test_no_trace_day_gives_an_empty_series_and_not_an_older_one(spark, tiny, sc
     rows.withColumn("day", F.lit(20)).write.parquet(f"{scratch}/b/fn_invocations.parquet")
     assert combine_sparse_series(spark, f"{scratch}/a", f"{scratch}/out").count() > 0
     assert combine_sparse_series(spark, f"{scratch}/b", f"{scratch}/out").count() == 0
+
+
+def test_first_result_stays_readable_after_a_second_run(spark, tiny):
+    from fleetlens.plans.quality import quarantine_trace_rows
+    from fleetlens.plans.requests import validate_score_requests
+    from fleetlens.sources import storage
+
+    for job in (a.combine_sparse_series, a.dedup_invocation_rows, a.daily_row_summary, validate_score_requests, quarantine_trace_rows):
+        first, second = job(spark, tiny), job(spark, tiny)
+        assert first.count() == second.count() > 0
+    assert spark.read.parquet(storage.current_version(spark, "row_summary", tiny)).count() > 0
