@@ -40,8 +40,9 @@ HARMLESS = (
     r"|sha384-([0-9a-fA-F]{96}|[A-Za-z0-9+/_-]{1,64})"
     r"|sha512-([0-9a-fA-F]{128}|[A-Za-z0-9+/_-]{1,86}=*))(?![A-Za-z0-9])"
 )
-# Harmless as a whole: paths and slugs made of plain words and short numbers.
-PLAIN = r"^[/_=-]*([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*[/_=-]*$"
+# Harmless as a whole: paths and slugs made of plain words and short numbers.  The
+# possessive group keeps no place to go back to, so paths may be of any length.
+PLAIN = r"^[/_=-]*([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*+[/_=-]*$"
 
 _SPANS = "array<struct<start:int,end:int,match:string>>"
 
@@ -85,24 +86,28 @@ def peak_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
     places = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(alphabet), c))
+    # Each character beside the one that leaves the window as it enters, -1 for none.
+    before = F.slice(F.concat(F.array_repeat(F.lit(-1), window), places), F.lit(1), F.length(string))
+    moves = F.arrays_zip(places.alias("entering"), before.alias("leaving"))
     state = F.struct(
-        F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(float(window) * 99).alias("least")
+        F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"),
+        F.lit(0).alias("seen"),
+        F.lit(0.0).alias("total"),
+        F.lit(float(window) * 99).alias("least"),
     )
 
-    def step(s: Column, i: Column) -> Column:
-        entering, leaving = F.get(places, i), F.coalesce(F.get(places, i - window), F.lit(-1))
-        new = F.get(s["counts"], entering) - F.when(entering == leaving, 1).otherwise(0)
-        old = F.get(s["counts"], leaving)
+    def step(s: Column, move: Column) -> Column:
+        entering, leaving = move["entering"], move["leaving"]
+        new, old = F.get(s["counts"], entering), F.get(s["counts"], leaving)
         total = s["total"] + weight(new + 1) - weight(new)
         total = F.when(leaving == entering, s["total"]).when(leaving < 0, total).otherwise(total + weight(old - 1) - weight(old))
         counts = F.transform(
             s["counts"], lambda n, at: n + F.when(at == entering, 1).otherwise(0) - F.when(at == leaving, 1).otherwise(0)
         )
-        least = F.when(i >= window - 1, F.least(s["least"], total)).otherwise(s["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        least = F.when(s["seen"] >= window - 1, F.least(s["least"], total)).otherwise(s["least"])
+        return F.struct(counts.alias("counts"), (s["seen"] + 1).alias("seen"), total.alias("total"), least.alias("least"))
 
-    indexes = F.sequence(F.lit(0), F.length(string) - 1)
-    return F.aggregate(indexes, state, step, lambda s: F.lit(F.log2(F.lit(float(window)))) - s["least"] / window)
+    return F.aggregate(moves, state, step, lambda s: F.lit(F.log2(F.lit(float(window)))) - s["least"] / window)
 
 
 def _random_looking(match: Column) -> Column:
