@@ -41,6 +41,13 @@ def list_names(spark: SparkSession, path: str, directories: bool = True) -> list
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if (not directories or s.isDirectory()))
 
 
+def file_states(spark: SparkSession, path: str) -> list[list]:
+    """Name, size and time of change of every file in a folder, to tell whether any has changed."""
+    fs, jpath = _fs(spark, path)
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return sorted([s.getPath().getName(), s.getLen(), s.getModificationTime()] for s in found if s.isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it."""
     fs, jpath = _fs(spark, path)
