@@ -2,9 +2,10 @@
 
 Texts are cut into chunks (words with the space before them, numbers, signs, white
 space), and merges never cross a chunk.  All chunks that a slice of texts adds are
-merged together: an index maps each pair of neighbouring tokens to all the places
-where it stands, the ranks that occur are applied from the lowest up, and each
-merge enters the new pairs it makes at their own ranks.  A Python worker remembers
+merged together: an index maps the rank of each pair of neighbouring tokens to all
+the places where it stands, the ranks that occur are applied from the lowest up,
+and each merge enters the new pairs it makes at their own ranks.  A step takes a band of
+ranks at once, but of each chunk only the lowest.  A Python worker remembers
 what it has encoded, up to a fixed size, so frequent words are merged once.
 """
 
@@ -16,7 +17,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,9 @@ OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 KNOWN_BYTES = 128 << 20  # size of the units that a Python worker remembers before it starts anew
 UNIT_BYTES = 200  # what a unit takes beside its characters
 NONE = -1
+NEVER = 1 << 40  # rank of pairs that do not merge
 PAIR = 1 << 32
+BAND = 512
 
 
 def byte_names() -> dict[str, int]:
@@ -51,6 +53,11 @@ def byte_names() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _distinct(places: np.ndarray) -> np.ndarray:
+    places = np.sort(places)
+    return places[np.append(True, places[1:] != places[:-1])] if len(places) else places
+
+
 class ByteBpe:
     """A vocabulary file of the tokenizers library: byte-level BPE without normalizer."""
 
@@ -65,8 +72,7 @@ class ByteBpe:
         self.of_byte[list(names.values())] = [vocabulary[name] for name in names]
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
-        self.merges: list[tuple[int, int, int]] = []  # left, right and merged token by rank
-        self.rank: dict[int, int] = {}  # by left * PAIR + right
+        pairs, merges = [], []
         made = set(self.of_byte.tolist())
         for merge in model["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -74,10 +80,11 @@ class ByteBpe:
             if not made.issuperset(pair):
                 raise ValueError(f"{path} merges {left} and {right} before making them")
             made.add(vocabulary[left + right])
-            self.rank[pair[0] * PAIR + pair[1]] = len(self.merges)
-            self.merges.append((*pair, vocabulary[left + right]))
-        pairs = (self.of_byte[:, None] * PAIR + self.of_byte).ravel().tolist()
-        self.rank_of_bytes = np.array([self.rank.get(pair, NONE) for pair in pairs]).reshape(256, 256)
+            pairs.append(pair[0] * PAIR + pair[1])
+            merges.append(vocabulary[left + right])
+        self.merges = np.array(merges)  # merged token by rank
+        self.ranks = np.argsort(pairs)
+        self.pairs = np.array(pairs)[self.ranks]
         table = [b""] * (max([*vocabulary.values(), *self.added.values()]) + 1)
         for token, number in vocabulary.items():
             table[number] = bytes(names[c] for c in token)
@@ -87,52 +94,58 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
         self.room = KNOWN_BYTES
 
-    def _places(self, data: np.ndarray, ends: np.ndarray) -> dict[int, list[int]]:
-        """All places of each pair of neighbouring bytes that merges, by rank."""
-        ranks = self.rank_of_bytes[data[:-1], data[1:]]
-        ranks[ends[:-1] - 1] = NONE
-        order = np.argsort(ranks, kind="stable")
-        order = order[np.searchsorted(ranks[order], 0) :]
-        found, first = np.unique(ranks[order], return_index=True)
-        return {rank: places.tolist() for rank, places in zip(found.tolist(), np.split(order, first[1:]))} if len(found) else {}
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank at which each pair of tokens merges, ``NEVER`` for others."""
+        pair = left * PAIR + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], NEVER)
 
     def merged(self, chunks: list[str]) -> list[bytes]:
         """Token ids of each chunk, as little-endian 32-bit integers."""
         texts = [chunk.encode() for chunk in chunks]
-        ends = np.cumsum([len(text) for text in texts])
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        places, rank, merges = self._places(data, ends), self.rank, self.merges
-        tokens = self.of_byte[data].tolist()
-        # Neighbours of each place; beyond the ends of a chunk there are NONE.
-        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
-        after[ends - 1], before[np.concatenate([[0], ends[:-1]])] = NONE, NONE
-        after, before = after.tolist(), before.tolist()
-
-        def enter(place: int, left: int, right: int) -> None:
-            new = rank.get(left * PAIR + right)
-            if new in places:
-                places[new].append(place)
-            elif new is not None:
-                places[new] = [place]
-                heappush(active, new)
-
-        active = list(places)
-        heapify(active)
-        while active:
-            lowest = heappop(active)
-            left, right, whole = merges[lowest]
-            for at in sorted(places.pop(lowest)):
-                second = after[at]
-                if tokens[at] != left or second == NONE or tokens[second] != right:
-                    continue  # an earlier merge took one of the two
-                tokens[at], tokens[second] = whole, NONE
-                after[at] = third = after[second]
-                if third != NONE:
-                    before[third] = at
-                    enter(at, whole, tokens[third])
-                if before[at] != NONE:
-                    enter(before[at], tokens[before[at]], whole)
-        found = np.array(tokens)
+        sizes = np.array([len(text) for text in texts])
+        ends = np.cumsum(sizes)
+        chunk = np.repeat(np.arange(len(texts)), sizes)
+        # Neighbours of each place; the place past the last holds no token and stands for none.
+        none = len(chunk)
+        tokens = np.append(self.of_byte[np.frombuffer(b"".join(texts), np.uint8)], NONE)
+        after, before = np.arange(1, none + 2), np.arange(-1, none)
+        after[ends - 1], before[ends - sizes], after[none] = none, none, none
+        rank = self._rank_of(tokens, tokens[after])
+        # The index: places of the pairs that merge, in lists by rank, BAND ranks to a list.
+        index: list[list[np.ndarray]] = [[] for _ in range(len(self.merges) // BAND + 1)]
+
+        def enter(places: np.ndarray) -> None:
+            places = places[rank[places] != NEVER]
+            places = places[np.argsort(rank[places], kind="stable")]
+            bands, first = np.unique(rank[places] // BAND, return_index=True)
+            for band, group in zip(bands.tolist(), np.split(places, first[1:])):
+                index[band].append(group)
+
+        enter(np.arange(none))
+        lowest = np.full(len(texts), NEVER)
+        for band, lists in enumerate(index):
+            while lists:
+                places = _distinct(np.concatenate(lists))
+                places = places[rank[places] // BAND == band]  # others have changed since they were entered
+                own = chunk[places]
+                np.minimum.at(lowest, own, rank[places])
+                turn = rank[places] == lowest[own]
+                lowest[own] = NEVER
+                lists[:] = [places[~turn]] if not turn.all() else []
+                left = places[turn]
+                # Of equal tokens in a row, the first two merge, then the next two.
+                row = np.flatnonzero(np.append(True, after[left[:-1]] != left[1:])) if len(left) else left
+                left = left[(np.arange(len(left)) - np.repeat(row, np.diff(np.append(row, len(left))))) % 2 == 0]
+                right = after[left]
+                tokens[left], tokens[right], rank[right] = self.merges[rank[left]], NONE, NEVER
+                after[left] = after[right]
+                before[after[left]] = left
+                before[none] = none
+                changed = _distinct(np.concatenate([left, before[left]]))
+                rank[changed] = self._rank_of(tokens[changed], tokens[after[changed]])
+                enter(changed)
+        found = tokens[:-1]
         kept = np.concatenate([[0], np.cumsum(found != NONE)[ends - 1] * 4]).tolist()
         ids = found[found != NONE].astype("<u4").tobytes()
         return [ids[a:b] for a, b in zip(kept, kept[1:])]
@@ -140,9 +153,12 @@ class ByteBpe:
     def _learn(self, units: list[str]) -> None:
         """Enter the ids of ``units`` into ``known``."""
         chunks = [CHUNK.findall(unit) for unit in units]
-        distinct = list({chunk for found in chunks for chunk in found})
-        ids = dict(zip(distinct, self.merged(distinct)))
-        self.known.update((unit, b"".join([ids[chunk] for chunk in found])) for unit, found in zip(units, chunks))
+        known = self.known
+        distinct = list({chunk for found in chunks for chunk in found if chunk not in known})
+        if distinct:
+            known.update(zip(distinct, self.merged(distinct)))
+        known.update([(unit, b"".join([known[chunk] for chunk in found])) for unit, found in zip(units, chunks)])
+        units = units + distinct
         self.room -= sum(map(len, units)) * 4 + len(units) * UNIT_BYTES
 
     def _pieces(self, texts: list[str]) -> Iterator[tuple[int, list[str] | bytes]]:
