@@ -8,6 +8,8 @@ from fleetlens.session import fresh_work_path
 
 
 MAX_BATCH = "3m"
+# Row groups are held in memory until they are complete, one for each task that writes.
+FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -23,5 +25,5 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     work before it, and every reader sees the same rows.
     """
     path = fresh_work_path(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.options(**FILE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

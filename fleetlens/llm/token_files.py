@@ -28,7 +28,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SLICE_BYTES = 4 << 20
 ENCODED_AT_ONCE = 20_000
-MAX_KNOWN_CHUNKS = 600_000
+MAX_KNOWN_CHUNKS = 200_000
 
 # Layout of the files: format version 2 has delta encodings; pages of at most
 # 1,000 rows keep the page index fine enough to skip most of a row group.
