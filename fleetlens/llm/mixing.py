@@ -1,22 +1,25 @@
 """Mix sources to target weights, by blocks of words.
 
-The documents of a source form one stream of words, cut into blocks of fixed
-length.  Output shards draw how many blocks to take from each source from a
-multinomial distribution over what is left of the sources' targets.  The n-th
-block taken from a source is looked up through a pseudorandom permutation of
-its blocks, a new one for each pass, so every block is taken once before any is
-taken again, and no shard holds a run of neighbours.  The mix is these blocks,
-packed by shard and slot; what it takes from each document is read from them.
+The documents of a source are dealt to buckets of bounded length by hash.  The
+documents of a bucket form one stream of words, cut into blocks of fixed length;
+the blocks of a source are numbered through its buckets.  Output shards draw how
+many blocks to take from each source from a multinomial distribution over what
+is left of the sources' targets.  The n-th block taken from a source is looked
+up through a pseudorandom permutation of its blocks, a new one for each pass, so
+every block is taken once before any is taken again, and no shard holds a run of
+neighbours.  Slots are joined with blocks by number, and sent to the task that
+holds the block's bucket, so each text is moved once.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,13 +29,13 @@ from fleetlens.sources.trace import read_table
 
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 1 << 18
+BUCKET_WORDS = 1 << 18
 MAX_REPEATS = 3.0
 WEIGHTS = (5.0, 2.0, 1.0)
-BUCKET_ROWS = 50_000
 SEED = 17
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SPACE = " \t\n\x0b\x0c\r"
+_SPACE = b" \t\n\x0b\x0c\r"
 
 
 def targets(sizes: list[int], weights: list[float], max_repeats: float = MAX_REPEATS) -> list[float]:
@@ -50,17 +53,26 @@ def targets(sizes: list[int], weights: list[float], max_repeats: float = MAX_REP
         full |= over
 
 
-def shard_draws(quotas: list[int], shard_blocks: int = SHARD_BLOCKS, seed: int = SEED) -> Iterator[np.ndarray]:
-    """Blocks that each shard takes from each source; they add up to ``quotas``."""
-    left, rng = np.array(quotas, np.int64), np.random.default_rng(seed)
-    while left.sum():
-        counts = np.zeros(len(left), np.int64)
-        size = min(shard_blocks, int(left.sum()))
+def shard_draw(quotas: list[int], shard: int, shard_blocks: int = SHARD_BLOCKS, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of each source that earlier shards take, and those that ``shard`` takes.
+
+    The draws of all shards add up to ``quotas``.  The shards are halved until one
+    is left, and each half draws its share of what the two hold together, so a
+    shard's draw is found without those of the others."""
+    left = np.array(quotas, np.int64)
+    before, low, high = np.zeros_like(left), 0, math.ceil(left.sum() / shard_blocks)
+    while high - low > 1:
+        middle = (low + high) // 2
+        size, rng = (middle - low) * shard_blocks, np.random.default_rng([seed, low, high])
+        counts = np.zeros_like(left)
         while size > counts.sum():
             rest = left - counts
             counts += np.minimum(rng.multinomial(size - counts.sum(), rest / rest.sum()), rest)
-        left -= counts
-        yield counts
+        if shard < middle:
+            left, high = counts, middle
+        else:
+            before, left, low = before + counts, left - counts, middle
+    return before, left
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -79,17 +91,101 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
-def _blocks(index: pa.Array, size: pa.Array, source: pa.Array, seed: pa.Array) -> pa.Array:
-    index, size, source, seed = (x.to_numpy(zero_copy_only=False) for x in (index, size, source, seed))
-    return pa.array(permuted(index % size, size, mixed((source * 1_000_003 + index // size).astype(np.uint64)) + seed.astype(np.uint64)))
+def _slots(batches: Iterator[pa.RecordBatch], quotas: list[int], blocks: list[int], shard_blocks: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """The slots of each shard in ``id``, in random order, with the blocks they take."""
+    for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+        before, counts = shard_draw(quotas, shard, shard_blocks, seed)
+        number = np.repeat(np.arange(len(counts)), counts)
+        index = np.arange(len(number)) + np.repeat(before - np.cumsum(counts) + counts, counts)
+        size = np.array(blocks, np.int64)[number]
+        turn = index // size
+        block = permuted(index % size, size, mixed((number * 1_000_003 + turn).astype(np.uint64)) + np.uint64(seed))
+        slot = np.random.default_rng([seed, shard]).permutation(len(number))
+        yield pa.RecordBatch.from_pydict(
+            {"shard": np.full(len(number), shard), "slot": slot, "number": number.astype(np.int32), "block": block, "turn": turn}
+        )
+
+
+class _Bucket:
+    """The documents of a bucket as one stream of words, cut into pieces where a
+    block or a document ends.
+
+    ``rows`` are the documents' places in the table, in stream order, and
+    ``starts`` the first word of each.  Piece ``i`` has the words ``first[i]`` to
+    ``last[i]`` of the stream, lies in document ``document[i]`` and block
+    ``block[i]``, and includes the white space around it."""
+
+    def __init__(self, documents: pa.Table, block_words: int):
+        self.rows = np.lexsort([documents["length"].to_numpy(), documents["order"].to_numpy()])
+        texts = pc.struct_field(documents["document"].combine_chunks(), "text").cast(pa.large_binary())
+        texts = pc.fill_null(texts, b"").take(pa.array(self.rows))
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        self.data = memoryview(data or b"")
+        letters = np.frombuffer(self.data, np.uint8)
+        begins = ~np.isin(letters, np.frombuffer(_SPACE, np.uint8))
+        inner = begins[1:] & begins[:-1]
+        inner[ends[(ends > 0) & (ends < len(letters))] - 1] = False
+        begins[1:] &= ~inner
+        words = np.flatnonzero(begins)
+        bounds = np.searchsorted(words, ends)
+        self.starts, self.sizes = bounds[:-1], np.diff(bounds)
+        self.first = np.union1d(np.arange(0, len(words), block_words), self.starts[self.sizes > 0])
+        self.last = np.append(self.first[1:], len(words))
+        self.document = np.searchsorted(self.starts, self.first, "right") - 1
+        self.block = self.first // block_words
+        opens, closes = self.first == self.starts[self.document], self.last == bounds[self.document + 1]
+        self.begin = np.where(opens, ends[self.document], words[self.first])
+        self.end = np.where(closes, ends[self.document + 1], np.append(words, len(letters))[self.last])
+
+    def piece(self, i: int) -> bytes:
+        return bytes(self.data[self.begin[i] : self.end[i]])
+
+
+def _packed(documents: pa.Table, slots: pa.Table, block_words: int) -> pa.Table:
+    """The block of each slot: its text, and the documents that it comes from."""
+    texts, parts = [], []
+    if len(slots):
+        bucket = _Bucket(documents, block_words)
+        edges = np.flatnonzero(np.diff(bucket.block, prepend=-1, append=-1)).tolist()
+        for low, high in zip(edges, edges[1:]):
+            texts.append(b" ".join(bucket.piece(i).strip(_SPACE) for i in range(low, high)))
+            parts.append([
+                {"start": start, "words": words}
+                for start, words in zip(bucket.starts[bucket.document[low:high]].tolist(), (bucket.last - bucket.first)[low:high].tolist())
+            ])
+    place = slots["place"]
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64())]))
+    return slots.select(["shard", "slot", "number", "bucket", "turn"]).append_column(
+        "text", pa.array(texts, pa.binary()).cast(pa.string()).take(place)
+    ).append_column("parts", pa.array(parts, kind).take(place))
+
+
+def _mixed_rows(documents: pa.Table, slots: pa.Table, block_words: int) -> pa.Table:
+    """Each document once for every pass whose slots take words of it."""
+    rows, texts = [], []
+    if len(slots):
+        bucket = _Bucket(documents, block_words)
+        place, turn = slots["place"].to_numpy(), slots["turn"].to_numpy()
+        for one in np.unique(turn):
+            pieces = np.flatnonzero(np.isin(bucket.block, place[turn == one]))
+            edges = np.flatnonzero(np.diff(bucket.document[pieces], prepend=-1, append=-1)).tolist()
+            for low, high in zip(edges, edges[1:]):
+                taken = pieces[low:high]
+                text, document = b"".join(map(bucket.piece, taken)), bucket.document[taken[0]]
+                whole = (bucket.last - bucket.first)[taken].sum() == bucket.sizes[document]
+                rows.append(bucket.rows[document])
+                texts.append(text if whole else text.strip(_SPACE))
+    document = documents["document"].combine_chunks().take(pa.array(rows, pa.int64()))
+    return pa.table({"document": document, "mixed_text": pa.array(texts, pa.binary()).cast(pa.string())})
 
 
 class Mixture:
-    """The plan of a mix: ``streams``, ``sources`` and ``slots``.
+    """The plan of a mix: ``counts``, ``sources`` and ``slots``.
 
     ``documents`` needs ``doc_id``, ``text`` and ``source``.  ``weights`` repeat
-    over the sources in code-point order, NULL last.  There is one plan entry
-    per source and shard on the driver; rows stay on the executors.
+    over the sources in code-point order, NULL last.  The driver holds a few
+    numbers for each source; rows, buckets and shards stay on the executors.
     """
 
     def __init__(
@@ -98,104 +194,93 @@ class Mixture:
         weights: tuple[float, ...] = WEIGHTS,
         block_words: int = BLOCK_WORDS,
         shard_blocks: int = SHARD_BLOCKS,
+        bucket_words: int = BUCKET_WORDS,
         seed: int = SEED,
     ):
-        self.spark, self.block_words, self.seed = documents.sparkSession, block_words, seed
+        self.spark, self.documents, self.block_words = documents.sparkSession, documents, block_words
+        self.shard_blocks, self.seed = shard_blocks, seed
         bound_batches(self.spark)
-        self.rows = documents.select(
-            F.struct("*").alias("document"),
-            F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),
-            F.xxhash64("doc_id", "text").alias("order"),
+        size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+        counts = stored(documents.select("doc_id", "source", size.alias("size"), *self._order()), "word-counts")
+        found = sorted(
+            counts.groupBy("source").agg(F.sum("size").alias("size")).collect(),
+            key=lambda r: (r["source"] is None, r["source"] or ""),
         )
-        sources = self.rows.groupBy(F.col("document.source").alias("source")).agg(
-            F.sum("size").alias("size"), F.count("*").alias("rows")
-        )
-        found = sorted(sources.collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
-        self.buckets = math.ceil(sum(r["rows"] for r in found) / BUCKET_ROWS) or 1
         sizes = [r["size"] for r in found]
         shares = targets(sizes, [weights[i % len(weights)] for i in range(len(found))]) if sum(sizes) else [0.0] * len(sizes)
-        self.blocks = [math.ceil(size / block_words) for size in sizes]
-        # The last block of a stream may be short, so blocks are counted at their mean length.
-        quotas = [round(t * n / size) if size else 0 for t, n, size in zip(shares, self.blocks, sizes)]
         self.sources = self.spark.createDataFrame(
-            [(i, r["source"], r["size"], float(t), n) for i, (r, t, n) in enumerate(zip(found, shares, self.blocks))],
-            "number int, source string, source_size bigint, target double, blocks bigint",
-        )
-        self.streams = self._streams()
-        self.slots = self._slots(quotas, shard_blocks)
-
-    def _streams(self) -> DataFrame:
-        """Every document with its source's ``number`` and ``start``, its place in
-        the source's stream.  Streams are ordered by hash, in buckets of bounded
-        size, so a large source is placed by many tasks."""
-        numbered = self.rows.join(
-            F.broadcast(self.sources), F.col("document.source").eqNullSafe(F.col("source"))
-        ).select("document", "size", "order", "number", "source_size", "target", F.pmod("order", F.lit(self.buckets)).alias("bucket"))
-        totals = numbered.groupBy("number", "bucket").agg(F.sum("size").alias("total"))
-        earlier = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-        totals = totals.select("number", "bucket", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-        within = Window.partitionBy("number", "bucket").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            numbered.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-            .join(totals, ["number", "bucket"])
-            .select("document", "size", "number", "source_size", "target", (F.col("before") + F.col("within")).alias("start"))
+            [(i, r["source"], r["size"], float(t), math.ceil(r["size"] / bucket_words) or 1) for i, (r, t) in enumerate(zip(found, shares))],
+            "number int, source string, source_size bigint, target double, buckets bigint",
         )
-
-    def _slots(self, quotas: list[int], shard_blocks: int) -> DataFrame:
+        #: Every document's word count and bucket, without its text.
+        self.counts = self._in_buckets(counts, F.col("source"))
+        blocks = F.ceil(F.sum("size") / block_words).alias("blocks")
+        self.buckets = self.counts.groupBy("number", "bucket").agg(blocks)
+        held = {r["number"]: r["blocks"] for r in self.buckets.groupBy("number").agg(F.sum("blocks").alias("blocks")).collect()}
+        self.blocks = [held[i] for i in range(len(found))]
+        # The last block of a bucket may be short, so blocks are counted at their mean length.
+        self.quotas = [round(t * n / size) if size else 0 for t, n, size in zip(shares, self.blocks, sizes)]
+
+    @staticmethod
+    def _order() -> list:
+        """What the documents of a bucket are sorted by; only equal rows tie."""
+        return [F.xxhash64("doc_id", "text").alias("order"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("length")]
+
+    def _in_buckets(self, rows: DataFrame, source) -> DataFrame:
+        sources = self.sources.withColumnRenamed("source", "name")
+        return rows.join(F.broadcast(sources), source.eqNullSafe(F.col("name"))).withColumn("bucket", F.expr("pmod(order, buckets)")).drop("name")
+
+    @cached_property
+    def slots(self) -> DataFrame:
         """One row per output slot: ``shard``, ``slot`` (its place in the shard),
-        ``number``, ``block`` and ``turn`` (how often the block was taken before)."""
-        taken, draws = np.zeros(len(quotas), np.int64), []
-        for shard, counts in enumerate(shard_draws(quotas, shard_blocks, self.seed)):
-            draws += [(shard, i, int(taken[i]), int(n), self.blocks[i]) for i, n in enumerate(counts) if n]
-            taken += counts
-        plan = self.spark.createDataFrame(draws, "shard int, number int, first bigint, count bigint, blocks bigint")
-        index = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("index")
-        return plan.repartition("shard", "number").select("shard", "number", "blocks", index).select(
-            "shard",
-            F.xxhash64("shard", "number", "index").alias("slot"),
-            "number",
-            F.arrow_udf(_blocks, "bigint")("index", "blocks", F.col("number").cast("bigint"), F.lit(self.seed).cast("bigint")).alias("block"),
-            F.expr("index div blocks").alias("turn"),
+        ``turn`` (how often its block was taken before), and where the block lies:
+        source ``number``, ``bucket`` and ``place`` in the bucket."""
+        draw = partial(_slots, quotas=self.quotas, blocks=self.blocks, shard_blocks=self.shard_blocks, seed=self.seed)
+        shards = self.spark.range(math.ceil(sum(self.quotas) / self.shard_blocks))
+        slots = shards.mapInArrow(draw, "shard bigint, slot bigint, number int, block bigint, turn bigint")
+        before = F.sum("blocks").over(Window.partitionBy("number").orderBy("bucket")) - F.col("blocks")
+        places = self.buckets.where("blocks > 0").withColumn("before", before).select(
+            "number", "bucket", "before", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("place")
         )
+        blocks = places.select("number", "bucket", "place", (F.col("before") + F.col("place")).alias("block"))
+        # Both sides grow with the corpus, though the plan of the slots looks small: never broadcast them.
+        return slots.hint("merge").join(blocks, ["number", "block"]).drop("block")
+
+    def _at_buckets(self, documents: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Apply ``work`` to the documents of each bucket and the slots that take from it."""
+        rows = documents.select(F.struct("*").alias("document"), *self._order())
+        rows = self._in_buckets(rows, F.col("document.source")).select("number", "bucket", "order", "length", "document")
+        words = self.block_words
+
+        def of_bucket(documents: pa.Table, slots: pa.Table) -> pa.Table:
+            return work(documents, slots, words)
+
+        return rows.groupBy("number", "bucket").cogroup(self.slots.groupBy("number", "bucket")).applyInArrow(of_bucket, schema)
 
     def packed(self) -> DataFrame:
         """The mix itself: one row per ``shard`` and ``slot`` with the ``text`` of
-        its block, beside ``number``, ``turn`` and ``parts``.
-
-        ``parts`` are the pieces of documents in the block: ``start`` of the
-        document in its stream, ``first`` (word in the document), ``words``, and
-        ``piece``, their text with the white space around it."""
-        cut = F.arrow_udf(_cut, "array<struct<first:bigint,words:bigint,piece:string>>")
-        pieces = self.streams.where("size > 0").select(
-            "number", "start", F.posexplode(cut(F.col("document.text"), "start", F.lit(self.block_words).cast("bigint"))).alias("place", "part")
-        )
-        blocks = (
-            pieces.select("number", "start", (F.expr(f"start div {self.block_words}") + F.col("place")).alias("block"), "part.*")
-            .groupBy("number", "block")
-            .agg(F.array_sort(F.collect_list(F.struct("start", "first", "words", "piece"))).alias("parts"))
+        its block, beside ``number``, ``bucket``, ``turn`` and ``parts``.
+
+        ``parts`` are the documents in the block: ``start``, the document's first
+        word in its bucket, and ``words``, how many of its words the block holds."""
+        return self._at_buckets(
+            self.documents.select("doc_id", "text", "source"),
+            _packed,
+            "shard bigint, slot bigint, number int, bucket bigint, turn bigint, text string, parts array<struct<start:bigint,words:bigint>>",
         )
-        text = F.array_join(F.transform("parts", lambda part: F.btrim(part["piece"], F.lit(_SPACE))), " ")
-        # Both sides grow with the corpus, though the plan of the slots looks small: never broadcast them.
-        return self.slots.hint("merge").join(blocks, ["number", "block"]).select("shard", "slot", "number", "turn", text.alias("text"), "parts")
-
 
-def _cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-    """Each text, cut where its source's stream passes from one block to the next."""
-    word, out = re.compile(_WORD), []
-    for text, start, length in zip(texts.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
-        places = [m.start() for m in word.finditer(text)]
-        first = [0, *range(length - start % length, len(places), length)]
-        at = [0, *(places[i] for i in first[1:]), len(text)]
-        ends = [*first[1:], len(places)]
-        out.append([{"first": i, "words": j - i, "piece": text[a:b]} for i, j, a, b in zip(first, ends, at, at[1:])])
-    return pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64()), ("piece", pa.string())])))
+    def mixed_rows(self) -> DataFrame:
+        """The same mix by document: ``document`` and ``mixed_text``, the words
+        that one pass takes of it."""
+        kind = self.documents.select(F.struct("*").alias("document")).schema.add("mixed_text", "string")
+        return self._at_buckets(self.documents, _mixed_rows, kind)
 
 
 def mixed_blocks(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The mix as blocks of equal length: ``shard``, ``slot``, ``source`` and ``text``.
 
     Order by ``shard`` and ``slot`` for the mixed stream.  The last block of a
-    source may be shorter.
+    bucket may be shorter.
     """
     mix = Mixture(documents, weights)
     return mix.packed().join(F.broadcast(mix.sources), "number").select("shard", "slot", "source", "text")
@@ -210,23 +295,9 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS)
     and those whose blocks are not drawn do not appear.  Equal rows are mixed as
     separate documents.
     """
-    mix = Mixture(documents, weights)
-    taken = (
-        mix.packed()
-        .select("number", "turn", F.explode("parts").alias("part"))
-        .groupBy("number", "part.start", "turn")
-        .agg(F.array_sort(F.collect_list(F.struct("part.first", "part.piece"))).alias("pieces"), F.sum("part.words").alias("words"))
-        .select("number", "start", "words", F.array_join("pieces.piece", "").alias("mixed_text"))
-    )
-    others = [F.col("document").getField(f.name).alias(f"of_{f.name}") for f in documents.schema if f.name not in ("text", "n_chars")]
-    rows = mix.streams.where("size > 0").select("number", "start", "size", *others).join(taken, ["number", "start"])
-    text = F.when(F.col("words") == F.col("size"), F.col("mixed_text")).otherwise(F.btrim("mixed_text", F.lit(_SPACE)))
-    columns = {f.name: F.col(f"of_{f.name}") for f in documents.schema}
-    columns["text"] = F.col("mixed_text")
-    if "n_chars" in columns:
-        columns["n_chars"] = F.length("mixed_text")
-    return rows.withColumn("mixed_text", text).select(
-        *(columns[f.name].cast(f.dataType).alias(f.name) for f in documents.schema)
+    changed = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text")}
+    return Mixture(documents, weights).mixed_rows().select(
+        *(changed.get(f.name, F.col("document").getField(f.name)).cast(f.dataType).alias(f.name) for f in documents.schema)
     )
 
 
@@ -234,10 +305,11 @@ def mixture_report(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of all stored documents takes from each, beside its
     source's size and target."""
     mix = Mixture(read_table(spark, tables, "documents").select("doc_id", "text", "source"))
-    parts = F.transform("parts", lambda part: part.dropFields("piece")).alias("parts")
-    packed = stored(mix.packed().select("shard", "slot", "number", "text", parts), "mixed-blocks")
-    taken = packed.select("number", F.explode("parts").alias("part")).groupBy("number", "part.start").agg(F.sum("part.words").alias("taken"))
+    packed = stored(mix.packed(), "mixed-blocks")
+    taken = packed.select("number", "bucket", F.explode("parts").alias("part")).groupBy("number", "bucket", "part.start").agg(F.sum("part.words").alias("taken"))
+    earlier = Window.partitionBy("number", "bucket").orderBy("order", "length").rowsBetween(Window.unboundedPreceding, -1)
+    placed = mix.counts.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     words = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0)
-    return mix.streams.join(taken, ["number", "start"], "left").select(
-        F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target", words.cast("bigint").alias("taken")
+    return placed.join(taken, ["number", "bucket", "start"], "left").select(
+        "doc_id", "size", "source_size", "target", words.cast("bigint").alias("taken")
     )

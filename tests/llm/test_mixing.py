@@ -17,8 +17,9 @@ def test_targets_share_by_weight_and_stop_at_the_cap():
 
 
 def test_draws_add_up_and_permutations_are_complete():
-    draws = list(mixing.shard_draws([700, 0, 41], 100))
+    befores, draws = zip(*(mixing.shard_draw([700, 0, 41], shard, 100) for shard in range(8)))
     assert [int(d.sum()) for d in draws] == [100] * 7 + [41] and np.sum(draws, axis=0).tolist() == [700, 0, 41]
+    assert all((before == np.sum(draws[:shard], axis=0)).all() for shard, before in enumerate(befores))
     for size in (1, 2, 5, 64, 1000):
         images = [mixing.permuted(np.arange(size), np.full(size, size), np.full(size, key, np.uint64)) for key in (1, 2)]
         assert all(sorted(i) == list(range(size)) for i in images)
@@ -68,6 +69,23 @@ def test_blocks_are_packed_by_shard_as_drawn(spark, documents):
     assert {r.source for r in blocks} == {"a", "b", None}
 
 
+def test_small_buckets_hold_every_word_once_a_pass(spark, documents):
+    mix = mixing.Mixture(documents, weights=(1.0,), bucket_words=500)
+    assert mix.buckets.count() > 10
+    split = re.compile(r"[^\x20\x09-\x0D]+").findall
+    words = {}
+    for row in documents.collect():
+        words.setdefault(row.source, Counter()).update(split(row.text or ""))
+    names = {r.number: r.source for r in mix.sources.collect()}
+    first, blocks = {}, Counter()
+    for row in mix.packed().collect():
+        blocks[row.number, row.turn] += 1
+        if row.turn == 0:
+            first.setdefault(names[row.number], Counter()).update(split(row.text))
+    whole = [number for number, n in enumerate(mix.blocks) if blocks[number, 0] == n]
+    assert whole and all(first[names[number]] == words[names[number]] for number in whole)
+
+
 def test_stored_documents(spark, small):
     rows = mixing.mixture_report(spark, small).collect()
     texts = {r.doc_id: r for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
