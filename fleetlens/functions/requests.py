@@ -3,8 +3,9 @@
 A feature passes when the body is a JSON object holding the feature's exact
 (case-sensitive) name with a JSON number, or a string whose whole content is a
 number in JSON number syntax.  NULL, missing, other strings, objects and arrays
-fail; negative values pass; extra fields are ignored.  The body is parsed once
-per row for all nine features, inside the JVM.
+fail; negative values pass; extra fields are ignored.  A number beyond the range
+of a double, such as ``1e400``, passes as infinity.  The body is parsed once per
+row for all nine features, inside the JVM.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from fleetlens.constants import FEATURES
 # optional fraction, optional exponent.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# What the parser makes of numbers that no double can hold.
+OUT_OF_RANGE = ('"Infinity"', '"-Infinity"')
+
 
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is one well-formed JSON object.
@@ -49,13 +53,20 @@ def with_feature_values(df: DataFrame, body: str = "body", keep: list[str] | Non
     raw_names = [f"_raw_{f}" for f in FEATURES]
     parsed = df.select(
         *keep,
+        F.col(body).alias("_body"),
         is_json_object(F.col(body)).alias("_is_object"),
         F.json_tuple(body, *FEATURES).alias(*raw_names),
     )
+    # Strings may look like such numbers, so these few are read again as doubles.
+    typed = F.from_json("_body", ", ".join(f"{f} double" for f in FEATURES), {"allowNonNumericNumbers": "false"})
+    infinite = {f: F.when(F.col(raw).isin(*OUT_OF_RANGE), typed[f]) for f, raw in zip(FEATURES, raw_names)}
     passes: dict[str, Column] = {
-        f: F.coalesce(F.col("_is_object") & F.col(raw).rlike(JSON_NUMBER), F.lit(False))
+        f: F.coalesce(F.col("_is_object") & (F.col(raw).rlike(JSON_NUMBER) | infinite[f].isNotNull()), F.lit(False))
         for f, raw in zip(FEATURES, raw_names)
     }
     failed = F.array_compact(F.array(*[F.when(~passes[f], F.lit(f)) for f in FEATURES]))
-    values = [F.when(passes[f], F.col(raw).cast("double")).alias(f) for f, raw in zip(FEATURES, raw_names)]
+    values = [
+        F.when(passes[f], F.coalesce(infinite[f], F.col(raw).try_cast("double"))).alias(f)
+        for f, raw in zip(FEATURES, raw_names)
+    ]
     return parsed.select(*keep, (F.size(failed) == 0).alias("valid"), failed.alias("failed_fields"), *values)

@@ -73,3 +73,16 @@ def test_a_body_is_one_object_with_whole_numbers_as_text(spark):
     rows = with_feature_values(spark.createDataFrame(list(enumerate(bodies)), "id int, body string")).orderBy("id").collect()
     assert [r.valid for r in rows] == [True, True, True, False, False, False, False]
     assert list(rows[5].failed_fields) == [FEATURES[0]]
+
+
+def test_numbers_beyond_a_double_pass_as_infinity(spark):
+    # Bodies made up for the test.
+    from fleetlens.functions.requests import with_feature_values
+
+    given = ["1e400", "-1E999", '"1e400"', '"Infinity"', '"\\"Infinity\\""', "Infinity"]
+    bodies = [(i, _body(total_invocations=value)) for i, value in enumerate(given)]
+    rows = with_feature_values(spark.createDataFrame(bodies, "id int, body string")).orderBy("id").collect()
+    infinity = float("inf")
+    assert [r.total_invocations for r in rows] == [infinity, -infinity, infinity, None, None, None]
+    assert [r.valid for r in rows] == [True, True, True, False, False, False]
+    assert [r.active_minutes for r in rows] == [1.0] * 5 + [None]
