@@ -108,6 +108,82 @@ def app_memory_demand(spark: SparkSession, tables: str) -> DataFrame:
     return app_memory_demand_of(t.memory(), t.invocations())
 
 
+def owner_gb_seconds_of(durations: DataFrame, memory: DataFrame) -> DataFrame:
+    """Execution time and gigabyte-seconds per owner and day (days 1-12).
+
+    Exact repeats count once.  Memory is averaged per app and day before the join,
+    so several memory rows never multiply execution time."""
+    metered = F.col("day").between(1, MEMORY_DAYS)
+    held = (
+        memory.where(metered & F.col("hashapp").isNotNull())
+        .distinct()
+        .groupBy("day", "hashapp")
+        .agg(F.avg("averageallocatedmb").alias("_mb"))
+    )
+    ran = F.when((F.col("average") > 0) & (F.col("count") > 0), F.col("average") * F.col("count") / 1000)
+    per_app = (
+        durations.where(metered)
+        .distinct()
+        .groupBy("hashowner", "day", "hashapp")
+        .agg(F.coalesce(F.sum(ran), F.lit(0.0)).alias("_seconds"))
+    )
+    zero = F.lit(0.0)
+    return (
+        per_app.join(held, ["day", "hashapp"], "left")
+        .groupBy("hashowner", "day")
+        .agg(
+            F.sum("_seconds").alias("execution_seconds"),
+            F.coalesce(F.sum(F.col("_seconds") * F.col("_mb") / 1024), zero).alias("gb_seconds"),
+            F.coalesce(F.sum(F.when(F.col("_mb").isNull(), F.col("_seconds"))), zero).alias("unmetered_seconds"),
+        )
+    )
+
+
+def owner_gb_seconds(spark: SparkSession, tables: str) -> DataFrame:
+    t = TraceTables(spark, tables)
+    return owner_gb_seconds_of(t.durations(), t.memory())
+
+
+MEMORY_SPREADS = {"full": (100, 1), "wide": (95, 5), "middle": (75, 25), "tail": (99, 50)}
+
+
+def memory_percentile_spread_of(memory: DataFrame) -> DataFrame:
+    """Mean distance between memory percentiles per app and day, in MB."""
+    spreads = [
+        F.avg(F.col(f"averageallocatedmb_pct{high}") - F.col(f"averageallocatedmb_pct{low}")).alias(f"{name}_spread_mb")
+        for name, (high, low) in MEMORY_SPREADS.items()
+    ]
+    known = memory.where(F.col("hashapp").isNotNull())
+    return known.groupBy("hashapp", "day").agg(F.count(F.lit(1)).alias("rows"), *spreads)
+
+
+def memory_percentile_spread(spark: SparkSession, tables: str) -> DataFrame:
+    return memory_percentile_spread_of(TraceTables(spark, tables).memory())
+
+
+OWNER_GB_SECONDS_SQL = """
+WITH d AS (
+    SELECT hashowner, day, hashapp,
+           coalesce(sum(average * count / 1000) FILTER (WHERE average > 0 AND count > 0), 0) AS seconds
+    FROM (SELECT DISTINCT * FROM fn_durations WHERE day BETWEEN 1 AND 12) GROUP BY ALL
+), m AS (
+    SELECT day, hashapp, avg(averageallocatedmb) AS mb
+    FROM (SELECT DISTINCT * FROM app_memory WHERE day BETWEEN 1 AND 12) GROUP BY ALL
+)
+SELECT d.hashowner, d.day, sum(seconds) AS execution_seconds, coalesce(sum(seconds * mb / 1024), 0) AS gb_seconds,
+       coalesce(sum(seconds) FILTER (WHERE mb IS NULL), 0) AS unmetered_seconds
+FROM d LEFT JOIN m ON m.day = d.day AND m.hashapp = d.hashapp
+GROUP BY d.hashowner, d.day"""
+
+MEMORY_PERCENTILE_SPREAD_SQL = """
+SELECT hashapp, day, CAST(count(*) AS BIGINT) AS rows,
+       avg(averageallocatedmb_pct100 - averageallocatedmb_pct1) AS full_spread_mb,
+       avg(averageallocatedmb_pct95 - averageallocatedmb_pct5) AS wide_spread_mb,
+       avg(averageallocatedmb_pct75 - averageallocatedmb_pct25) AS middle_spread_mb,
+       avg(averageallocatedmb_pct99 - averageallocatedmb_pct50) AS tail_spread_mb
+FROM app_memory WHERE hashapp IS NOT NULL GROUP BY hashapp, day"""
+
+
 def duration_problems(durations: DataFrame) -> DataFrame:
     """(day, problem) for every problem of every duration row; a row with two
     problems yields two rows."""

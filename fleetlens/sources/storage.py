@@ -58,6 +58,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file so that readers see either the old text or the new one, whole."""
+    jvm = spark.sparkContext._jvm
+    fresh = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, fresh, text)
+    source, target = jvm.org.apache.hadoop.fs.Path(fresh), jvm.org.apache.hadoop.fs.Path(path)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    uri = source.getFileSystem(conf).makeQualified(source).toUri()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(uri, conf).rename(source, target, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
