@@ -8,9 +8,10 @@ folded in like any other row.
 * ``stream_combine_sparse`` appends sparse rows through the file sink, whose
   commit log makes each batch's output appear exactly once.
 * ``stream_function_statistics`` keeps per-function state in the streaming
-  aggregation's state store and publishes the updated rows of every batch
-  under ``updates/batch_id=<n>``; a replayed batch overwrites its own folder.
-  The current statistics are, per function, the row of its latest batch.
+  aggregation's state store and adds the updated rows of every batch to a
+  store of parts; a replayed batch is not added again.  The current statistics
+  are, per function, the row of its latest batch.  ``compact_statistics`` keeps
+  only those, so that reading stays cheap however many batches have come.
 * ``stream_score_requests`` loads the model once, validates and scores each
   batch, and writes scored and rejected rows under ``batch_id=<n>`` folders.
 """
@@ -29,6 +30,7 @@ from fleetlens.operators.reshape import sparse_series
 from fleetlens.plans.requests import VALIDATED_COLUMNS, validate_requests
 from fleetlens.session import fresh_work_path
 from fleetlens.sources import storage
+from fleetlens.sources.parts import PartStore
 from fleetlens.sources.trace import table_path
 
 
@@ -79,25 +81,42 @@ def stream_combine_sparse(
 # ---------------------------------------------------------- function statistics
 
 
+def _latest_states(updates: DataFrame) -> DataFrame:
+    """Per function, the state row published by its latest batch."""
+    values = [c for c in STATE_COLUMNS if c != "hashfunction"]
+    latest = updates.groupBy("hashfunction").agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_s"))
+    return latest.select("hashfunction", "_s.*")
+
+
+def _published_states(spark: SparkSession, output: str) -> PartStore:
+    return PartStore(spark, posixpath.join(output, "updates"), ("hashfunction",), _latest_states)
+
+
 def stream_statistics(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch=None) -> None:
     """Fold every newly arrived invocation file into per-function state and
     publish the updated rows of each batch."""
     state = activity_state(row_activity(read_stream(spark, source, files_per_batch)))
+    published = _published_states(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = posixpath.join(output, "updates", f"batch_id={batch_id}")
-        batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(target)
+        rows = batch.select(*STATE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        if published.add(rows, str(batch_id)) is None:
+            # The stream commits its state only when the rows of a batch have been read.
+            rows.write.format("noop").mode("overwrite").save()
 
     _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
+def compact_statistics(spark: SparkSession, output: str, file_mb: int = 64) -> None:
+    """Merge the updates published so far into one row per function.
+
+    Run it while the stream is stopped; it may go on afterwards from its checkpoint."""
+    _published_states(spark, output).compact(file_mb)
+
+
 def current_statistics(spark: SparkSession, output: str) -> DataFrame:
-    """Per function, the state row published by its latest batch."""
-    updates = spark.read.parquet(posixpath.join(output, "updates"))
-    latest = updates.groupBy("hashfunction").agg(
-        F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "hashfunction"]), "batch_id").alias("_s")
-    )
-    return statistics_from_state(latest.select("hashfunction", "_s.*"))
+    """The statistics of every function as of the last batch."""
+    return statistics_from_state(_published_states(spark, output).read())
 
 
 def stream_function_statistics(

@@ -1,6 +1,8 @@
 """Streams end equal to the batch jobs, and restarts lose or repeat nothing."""
 
+import os
 import posixpath
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -64,6 +66,27 @@ def test_statistics_stream_equals_batch_with_restart(spark, odd, scratch):
     assert _rows(jobs.current_statistics(spark, out)) == _rows(expected)
 
 
+def test_statistics_stream_goes_on_after_compaction_and_replay(spark, odd, scratch):
+    df = spark.read.parquet(f"{odd}/fn_invocations.parquet").withColumn("_k", F.xxhash64("hashfunction", "day") % 3)
+    parts = {"a": "_k < 0", "b": "_k = 0", "c": "_k > 0"}
+    landing, out, ckpt = scratch + "/landing", scratch + "/state", scratch + "/ckpt"
+    for name, rows in parts.items():
+        df.where(rows).drop("_k").coalesce(1).write.parquet(f"{scratch}/staged/{name}")
+    for name in ("a", "b"):
+        _arrive(spark, f"{scratch}/staged/{name}", landing, name)
+        jobs.stream_statistics(spark, landing + "/*", out, ckpt)
+    assert jobs._published_states(spark, out).size()[0] >= 2
+    jobs.compact_statistics(spark, out)
+    assert jobs._published_states(spark, out).size()[0] == 1
+    # A checkpoint without the last commit, as a stop just before it leaves behind: that batch runs again.
+    stopped = scratch + "/stopped"
+    last = str(max(int(n) for n in os.listdir(ckpt + "/commits") if n.isdigit()))
+    shutil.copytree(ckpt, stopped, ignore=lambda d, names: {last, f".{last}.crc"} & set(names) if d.endswith("commits") else ())
+    _arrive(spark, f"{scratch}/staged/c", landing, "c")
+    jobs.stream_statistics(spark, landing + "/*", out, stopped)
+    assert _rows(jobs.current_statistics(spark, out)) == _rows(function_statistics_of(df.drop("_k")))
+
+
 def test_scoring_stream_equals_batch(spark, small, scratch):
     model = scratch + "/model"
     p.train_invocation_model(spark, small, model)
