@@ -2,9 +2,9 @@
 
 The word n-grams of all benchmark items form a hash set that every executor
 receives.  Each document is scanned once: windows whose hash is in the set are
-compared word by word, so a hit is always a true occurrence.  A benchmark
-larger than ``MAX_BROADCAST_CHARS`` is taken in parts of that size, one scan
-for each, so the broadcast never outgrows its bound.
+compared word by word, so a hit is always a true occurrence.  A benchmark of
+more than ``MAX_BROADCAST_WORDS`` words is taken in parts of about that size, one
+scan for each, so the broadcast keeps its bound; only an item is never divided.
 """
 
 from __future__ import annotations
@@ -22,14 +22,16 @@ from fleetlens.llm.text import slices, split_words, translated
 from fleetlens.sources.trace import read_table
 
 WINDOW = 10
-MAX_BROADCAST_CHARS = 100_000_000
+# A word starts one window at most, which takes about 150 bytes in a task and three times that while it is built.
+MAX_BROADCAST_WORDS = 1_000_000
 
 # Letters A-Z become a-z; ASCII characters other than letters and digits separate words.
 _NORMALISED = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
-_HITS = "array<struct<first:int,last:int,start:int,end:int,item:string>>"
-_FOUND = f"struct<n_words:bigint,hits:{_HITS}>"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_HITS = "array<struct<first:int,last:int,start:int,end:int>>"
+_FOUND = f"struct<n_words:bigint,hits:{_HITS},items:array<string>>"
 
 
 def normalised_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -100,12 +102,14 @@ def _finder(spark: SparkSession, items: list[tuple[str, str]], window: int):
 
     @F.arrow_udf(_FOUND)
     def find(texts: pa.Array) -> pa.Array:
-        counts, hits = [], []
+        counts, hits, items = [], [], []
         for part in slices(texts):
             bounds, words = normalised_words(part)
             ids = pc.index_in(words, value_set=shared.value.vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)
             document = np.repeat(np.arange(len(part)), np.diff(bounds))
             found: list[list[dict]] = [[] for _ in range(len(part))]
+            # Lists of item names by identity: a window that recurs in a document adds its names once.
+            names: list[dict[int, list[str]]] = [{} for _ in range(len(part))]
             places: dict[int, tuple[list[int], list[int]]] = {}
             for i, length, owners in shared.value.find(ids, document):
                 own = int(document[i])
@@ -113,15 +117,15 @@ def _finder(spark: SparkSession, items: list[tuple[str, str]], window: int):
                     places[own] = _word_places(part[own].as_py())
                 first = i - int(bounds[own])
                 last, (starts, ends) = first + length, places[own]
-                found[own] += [
-                    {"first": first, "last": last, "start": starts[first], "end": ends[last - 1], "item": item} for item in owners
-                ]
+                found[own].append({"first": first, "last": last, "start": starts[first], "end": ends[last - 1]})
+                names[own][id(owners)] = owners
             counts.append(np.diff(bounds))
             hits += found
-        numbers = [(name, pa.int32()) for name in ("first", "last", "start", "end")]
-        kind = pa.list_(pa.struct([*numbers, ("item", pa.string())]))
+            items += [sorted(set().union(*own.values())) for own in names]
+        span = pa.struct([(name, pa.int32()) for name in ("first", "last", "start", "end")])
+        n_words = pa.array(np.concatenate([*counts, []]).astype(np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([*counts, []]).astype(np.int64)), pa.array(hits, kind)], ["n_words", "hits"]
+            [n_words, pa.array(hits, pa.list_(span)), pa.array(items, pa.list_(pa.string()))], ["n_words", "hits", "items"]
         )
 
     return find
@@ -131,15 +135,15 @@ def benchmark_hits(
     documents: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW,
-    max_broadcast_chars: int = MAX_BROADCAST_CHARS,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
     """Every occurrence of a benchmark window in each document.
 
     ``documents`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``.
     Returns one row per document: ``document`` (its row as a struct, whatever
-    its columns), ``n_words`` and ``hits`` (first word, word after the last,
-    the same in characters, item).  An item shorter than a window is one window.  NULL and empty texts
-    have no words and no hits; an item without an id takes part under the name
+    its columns), ``n_words``, ``hits`` (first word, word after the last, the same
+    in characters) and ``items`` (names of the items hit, each once).  An item
+    shorter than a window is one window.  NULL and empty texts have no words and no hits; an item without an id takes part under the name
     ``null``; repeated items and documents are judged each by itself.
     """
     spark = documents.sparkSession
@@ -147,15 +151,16 @@ def benchmark_hits(
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text").where(
         "text IS NOT NULL"
     )
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(chars / max_broadcast_chars))
+    words = items.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0
+    parts = max(1, math.ceil(words / max_broadcast_words))
     found = documents.select(F.struct("*").alias("document"))
     for part in range(parts):
         own = items if parts == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         find = _finder(spark, [tuple(row) for row in own.collect()], window)
         found = found.withColumn("found", find("document.text"))
-        hits = F.col("found.hits") if part == 0 else F.concat("hits", "found.hits")
-        found = found.select("document", F.col("found.n_words").alias("n_words"), hits.alias("hits"))
+        hits = F.col("found.hits") if part == 0 else F.array_union("hits", "found.hits")
+        names = F.col("found.items") if part == 0 else F.array_union("items", "found.items")
+        found = found.select("document", F.col("found.n_words").alias("n_words"), hits.alias("hits"), names.alias("items"))
         if part + 1 < parts:  # only one part's windows are in memory at a time
             found = stored(found, "benchmark-hits")
     return found
@@ -217,7 +222,7 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     found = benchmark_hits(
         read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "benchmark")
     )
-    items = F.array_sort(F.array_distinct(F.col("hits.item")))
+    items = F.array_sort("items")
     return found.select(
         F.col("document.doc_id").alias("doc_id"),
         "n_words",

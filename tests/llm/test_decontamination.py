@@ -43,15 +43,15 @@ def test_stored_documents(spark, small):
     assert any(r[-1] for r in rows)
 
 
-@pytest.mark.parametrize("max_chars", [10**8, 200])
-def test_short_odd_and_repeated_items_in_one_or_more_parts(spark, max_chars):
+@pytest.mark.parametrize("max_words", [10**6, 12])
+def test_short_odd_and_repeated_items_in_one_or_more_parts(spark, max_words):
     documents = corpus(7)
     long = next(text for _, text in documents if text and len(text.split()) > 100)
     benchmark = [(1, " ".join(long.split()[20:45])), (1, "forest, tree"), (2, "Word"), (3, None), (4, ""), (5, "?!"), (2, "Word")]
     frame = spark.createDataFrame(documents, "doc_id long, text string").withColumns({"hits": F.lit(1), "n_words": F.lit("x")})
     items = spark.createDataFrame(benchmark, "item_id long, text string").withColumn("hits", F.lit(2))
-    found = decontamination.benchmark_hits(frame, items, max_broadcast_chars=max_chars)
-    rows = found.select("document.doc_id", "n_words", decontamination.covered_words(), F.array_distinct("hits.item")).collect()
+    found = decontamination.benchmark_hits(frame, items, max_broadcast_words=max_words)
+    rows = found.select("document.doc_id", "n_words", decontamination.covered_words(), "items").collect()
     expected = brute_force(documents, benchmark)
     assert sorted((r[0], r[1], r[2], len(r[3])) for r in rows) == [e[:4] for e in expected]
 
@@ -68,3 +68,11 @@ def test_spans_are_cut_out_and_mostly_copied_documents_dropped(spark):
     }
     assert decontamination.remove_benchmark_text(documents.limit(0), benchmark).collect() == []
     assert decontamination.remove_benchmark_text(documents, benchmark.limit(0)).count() == 4
+
+
+def test_passage_of_many_items_is_one_hit_for_each_place(spark):
+    template = "choose the best answer to the question that follows below here"  # made up for the test
+    benchmark = spark.createDataFrame([(i, f"{template} {i}") for i in range(2_000)], "item_id long, text string")
+    documents = spark.createDataFrame([(1, f"{template} or not. " * 300)], "doc_id long, text string")
+    row = decontamination.benchmark_hits(documents, benchmark).first()
+    assert len(row.hits) == 2 * 300 and len(row["items"]) == 2_000
