@@ -1,19 +1,22 @@
 """Fleet demand: who invokes how much, when, and how concentrated it is.
 
 Day-level questions (per app, owner, trigger, day) summarise each wide row in
-place and aggregate those summaries; minute-level questions explode only the
-positive cells.  Every aggregate runs partial-then-final, so a hot app or owner
-is pre-reduced inside each task before the shuffle.  Questions that follow one
-function through time (idle gaps) work on distinct active minutes, at most
-20,160 per function, so no group is unbounded.
+place and aggregate those summaries; minute-level questions keep the
+minutes of a row together (:mod:`fleetlens.operators.active_minutes`).  Every
+aggregate runs partial-then-final, so a hot app or owner is pre-reduced inside
+each task before the shuffle.  Questions that follow one function through time
+(idle gaps) work on distinct active minutes, at most 20,160 per function, so no
+group is unbounded.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.constants import TRACE_DAYS, TRACE_MINUTES
+from fleetlens.constants import MINUTES_PER_DAY, TRACE_DAYS, TRACE_MINUTES
 from fleetlens.functions.minutes import (
     day_bit,
     day_of_minute,
@@ -23,6 +26,7 @@ from fleetlens.functions.minutes import (
     with_positive_summary,
     with_positive_total,
 )
+from fleetlens.operators.active_minutes import follow_minutes, listed_minutes, minute_load, total_minutes
 from fleetlens.operators.ranking import with_running_sum
 from fleetlens.sources.trace import TraceTables
 
@@ -124,11 +128,8 @@ def _trace_cells(invocations: DataFrame, keys: list[str]) -> DataFrame:
 def fleet_minute_load_of(invocations: DataFrame) -> DataFrame:
     """Fleet invocations and active functions in each of the trace's 20,160
     minutes, quiet minutes included."""
-    cells = _trace_cells(invocations, ["day", "hashfunction"])
-    per_minute = cells.groupBy(global_minute("day", "minute").alias("global_minute")).agg(
-        F.sum("invocations").alias("invocations"),
-        F.count_distinct("hashfunction").alias("active_functions"),
-    )
+    rows = invocations.where(F.col("day").between(1, TRACE_DAYS))
+    per_minute = minute_load(rows).select(global_minute("day", "minute").alias("global_minute"), "invocations", "active_functions")
     # The calendar is a fixed 20,160-row dimension, independent of data size.
     calendar = invocations.sparkSession.range(1, TRACE_MINUTES + 1).select(F.col("id").cast("int").alias("global_minute"))
     return calendar.join(per_minute, "global_minute", "left").select(

@@ -64,6 +64,18 @@ def fresh_work_path(spark: SparkSession, kind: str) -> str:
     return work_path(spark, kind, uuid.uuid4().hex)
 
 
+def suit_wide_rows(spark: SparkSession) -> None:
+    """Let the session read and pass on rows of 1,445 columns in small batches, and write them unsorted.
+
+    Columns are read one after the other and then put together row by row.  With the
+    usual 4,096 rows that is 50 MB at a time, which no processor cache holds.  A table
+    partitioned by day is written to a file for each day at once; to sort such rows
+    by day first would take 12 KB of disk for each."""
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "32")
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.constants import DURATIONS, EXPORT_FAMILIES, INVOCATIONS, MEMORY, SCORE_REQUESTS
+from fleetlens.session import suit_wide_rows
 from fleetlens.sources import storage
 
 STORED_FILE = "_stored_file"
@@ -63,6 +64,7 @@ class TraceTables:
         return read_table(self.spark, self.root, name, ordered)
 
     def invocations(self, ordered: bool = False) -> DataFrame:
+        suit_wide_rows(self.spark)
         return self.table(INVOCATIONS, ordered)
 
     def durations(self, ordered: bool = False) -> DataFrame:
