@@ -36,3 +36,10 @@ def test_minute_load_reads_wide_rows_once(rows):
     found = {r.global_minute: (r.invocations, r.active_functions) for r in load.where("invocations > 0").collect()}
     assert found == {1: (4, 1), 2: (3, 1), 1440: (10, 1), 1441: (12, 2)}
     assert load.count() == 20160
+
+
+def test_dense_minutes_moves_a_day_as_one_list(rows):
+    dense = dense_minutes(sparse_series(rows))
+    assert "Aggregate" not in _plan(dense)
+    found = {(r.hashfunction, r.day): {i: n for i, n in enumerate(r.minute_counts, start=1) if n} for r in dense.collect()}
+    assert found == {("f", 1): {1: 4, 2: 3, 1440: 10}, ("f", 2): {1: 1}, ("g", 2): {1: 4}}
