@@ -269,13 +269,16 @@ def function_lifespan(spark: SparkSession, tables: str) -> DataFrame:
 
 def function_idle_gaps_of(invocations: DataFrame) -> DataFrame:
     """Histogram of idle minutes between consecutive active minutes per function."""
-    cells = _trace_cells(invocations.where(F.col("hashfunction").isNotNull()), ["hashfunction", "day"])
-    minutes = cells.select("hashfunction", global_minute("day", "minute").alias("gm")).distinct()
-    previous = F.lag("gm").over(Window.partitionBy("hashfunction").orderBy("gm"))
-    gaps = minutes.select("hashfunction", (F.col("gm") - previous - 1).cast("int").alias("idle_minutes"))
-    return gaps.where(F.col("idle_minutes").isNotNull()).groupBy("hashfunction", "idle_minutes").agg(
-        F.count(F.lit(1)).alias("pairs")
-    )
+
+    def gaps(functions: pa.RecordBatch, owner: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        same = owner[1:] == owner[:-1]
+        found, pairs = np.unique(owner[1:][same] * TRACE_MINUTES + np.diff(at)[same] - 1, return_counts=True)
+        function, idle = np.divmod(found, TRACE_MINUTES)
+        columns = [functions.column(0).take(pa.array(function)), pa.array(idle.astype(np.int32)), pa.array(pairs)]
+        return pa.RecordBatch.from_arrays(columns, ["hashfunction", "idle_minutes", "pairs"])
+
+    known = invocations.where(F.col("hashfunction").isNotNull())
+    return follow_minutes(known, ["hashfunction"], gaps, "hashfunction string, idle_minutes int, pairs bigint")
 
 
 def function_idle_gaps(spark: SparkSession, tables: str) -> DataFrame:

@@ -43,3 +43,9 @@ def test_dense_minutes_moves_a_day_as_one_list(rows):
     assert "Aggregate" not in _plan(dense)
     found = {(r.hashfunction, r.day): {i: n for i, n in enumerate(r.minute_counts, start=1) if n} for r in dense.collect()}
     assert found == {("f", 1): {1: 4, 2: 3, 1440: 10}, ("f", 2): {1: 1}, ("g", 2): {1: 4}}
+
+
+def test_idle_gaps_without_a_row_per_minute(rows):
+    gaps = demand.function_idle_gaps_of(rows)
+    assert "Generate" not in _plan(gaps)
+    assert sorted(map(tuple, gaps.collect())) == [("f", 0, 2), ("f", 1437, 1)]
