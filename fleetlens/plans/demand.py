@@ -121,10 +121,6 @@ def app_inventory(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------ per-minute demand
 
 
-def _trace_cells(invocations: DataFrame, keys: list[str]) -> DataFrame:
-    return positive_cells(invocations.where(F.col("day").between(1, TRACE_DAYS)), keys)
-
-
 def fleet_minute_load_of(invocations: DataFrame) -> DataFrame:
     """Fleet invocations and active functions in each of the trace's 20,160
     minutes, quiet minutes included."""
@@ -290,25 +286,24 @@ def app_cold_start_exposure_of(invocations: DataFrame, windows: tuple[int, ...]
     keep-alive window of W minutes: a function's active minute is cold when
     its previous active minute (under the same app) is more than W minutes
     earlier, or when it is the function's first active minute in the trace.
-
-    Each (app, function) has at most 20,160 distinct active minutes, so the
-    window that finds the previous one is bounded; the per-app totals are
-    partial-then-final aggregates.
     """
-    cells = _trace_cells(
-        invocations.where(F.col("hashapp").isNotNull() & F.col("hashfunction").isNotNull()),
-        ["hashapp", "hashfunction", "day"],
-    )
-    minutes = cells.select("hashapp", "hashfunction", global_minute("day", "minute").alias("gm")).distinct()
-    previous = F.lag("gm").over(Window.partitionBy("hashapp", "hashfunction").orderBy("gm"))
-    gaps = minutes.select("hashapp", day_of_minute("gm").alias("day"), (F.col("gm") - previous - 1).alias("idle"))
-    cold = [
-        F.sum(F.when(F.col("idle").isNull() | (F.col("idle") > w), 1).otherwise(0)).cast("bigint").alias(f"cold_starts_{w}")
-        for w in windows
-    ]
-    per_day = gaps.groupBy("hashapp", "day").agg(F.count(F.lit(1)).alias("active_minutes"), *cold)
+    names = ["active_minutes", *(f"cold_starts_{w}" for w in windows)]
+
+    def starts(functions: pa.RecordBatch, owner: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        idle = np.diff(at, prepend=0) - 1
+        idle[np.diff(owner, prepend=-1) != 0] = TRACE_MINUTES  # the first of its function
+        days, place = np.unique(owner * (TRACE_DAYS + 1) + (at - 1) // MINUTES_PER_DAY + 1, return_inverse=True)
+        function, day = np.divmod(days, TRACE_DAYS + 1)
+        counts = (np.bincount(place[cold], minlength=len(days)) for cold in (idle == idle, *(idle > w for w in windows)))
+        columns = [functions.column(0).take(pa.array(function)), pa.array(day.astype(np.int32)), *map(pa.array, counts)]
+        return pa.RecordBatch.from_arrays(columns, ["hashapp", "day", *names])
+
+    known = invocations.where(F.col("hashapp").isNotNull() & F.col("hashfunction").isNotNull())
+    schema = ", ".join(["hashapp string, day int", *(f"{name} bigint" for name in names)])
+    per_function = follow_minutes(known, ["hashapp", "hashfunction"], starts, schema)
+    per_day = per_function.groupBy("hashapp", "day").agg(*(F.sum(name).alias(name) for name in names))
     shares = [(F.col(f"cold_starts_{w}") / F.col("active_minutes")).alias(f"cold_share_{w}") for w in windows]
-    return per_day.select("hashapp", "day", "active_minutes", *[f"cold_starts_{w}" for w in windows], *shares)
+    return per_day.select("hashapp", "day", *names, *shares)
 
 
 def app_cold_start_exposure(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,3 +49,10 @@ def test_idle_gaps_without_a_row_per_minute(rows):
     gaps = demand.function_idle_gaps_of(rows)
     assert "Generate" not in _plan(gaps)
     assert sorted(map(tuple, gaps.collect())) == [("f", 0, 2), ("f", 1437, 1)]
+
+
+def test_cold_starts_without_a_row_per_minute(rows):
+    exposure = demand.app_cold_start_exposure_of(rows)
+    assert "Generate" not in _plan(exposure)
+    found = sorted((r.hashapp, r.day, r.active_minutes, r.cold_starts_10) for r in exposure.collect())
+    assert found == [("a", 1, 2, 2), ("a", 2, 2, 1), ("b", 1, 1, 1)]
