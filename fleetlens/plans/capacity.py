@@ -7,11 +7,14 @@ through distinct active minutes, at most 20,160 an application.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.constants import HISTORY_END, HISTORY_LAST_DAY, TRACE_DAYS, TRACE_MINUTES
-from fleetlens.functions.minutes import global_minute, minute_columns, positive_cells
+from fleetlens.functions.minutes import minute_columns
+from fleetlens.operators.active_minutes import follow_minutes
 from fleetlens.sources.trace import TraceTables
 
 HOURS = 24
@@ -98,41 +101,34 @@ def replay_keep_alive(invocations: DataFrame, fixed_window: int = FIXED_WINDOW)
 
     The learned window covers 99% of the gaps between active minutes of the
     history, 240 minutes at most; without any gap it is the fixed one."""
-    rows = invocations.where(F.col("hashapp").isNotNull() & F.col("day").between(1, TRACE_DAYS))
-    cells = positive_cells(rows, ["hashapp", "day"])
-    minutes = cells.select("hashapp", global_minute("day", "minute").alias("at")).distinct()
-    in_order = Window.partitionBy("hashapp").orderBy("at")  # at most 20,160 minutes
-    minutes = minutes.select(
-        "hashapp", "at", (F.col("at") - F.lag("at").over(in_order)).alias("gap"), F.lead("at").over(in_order).alias("next")
-    )
-    known = (F.col("at") <= HISTORY_END) & F.col("gap").isNotNull()
-    gaps = minutes.where(known).groupBy("hashapp", "gap").count()
-    up_to = F.sum("count").over(Window.partitionBy("hashapp").orderBy("gap"))
-    covered = gaps.select("hashapp", "gap", (up_to / F.sum("count").over(Window.partitionBy("hashapp"))).alias("share"))
-    learned = covered.where(F.col("share") >= WARM_SHARE).groupBy("hashapp").agg(F.least(F.min("gap"), F.lit(LONGEST_WINDOW)).alias("learned"))
-    replayed = minutes.join(learned, "hashapp", "left").withColumn("learned", F.coalesce("learned", F.lit(fixed_window)))
-    counted = F.col("at") > HISTORY_END
-
-    def total(value: Column, name: str) -> Column:
-        return F.sum(value.cast("int")).cast("int").alias(name)
-
-    def cold(window: Column) -> Column:
-        return counted & (F.col("gap").isNull() | (F.col("gap") > window))
-
-    def idle(window: Column) -> Column:
-        """Minutes after the history window that follow this one, loaded but not active."""
-        last = F.least(F.col("at") + window, F.coalesce("next", F.lit(TRACE_MINUTES + 1)) - 1, F.lit(TRACE_MINUTES))
-        return F.greatest(last - F.greatest("at", F.lit(HISTORY_END)), F.lit(0))
-
-    fixed, own = F.lit(fixed_window), F.col("learned")
-    return replayed.groupBy("hashapp").agg(
-        F.max("learned").cast("int").alias("learned_window"),
-        total(counted, "active_minutes"),
-        total(cold(fixed), "fixed_cold"),
-        total(idle(fixed), "fixed_idle"),
-        total(cold(own), "learned_cold"),
-        total(idle(own), "learned_idle"),
-    )
+    names = ["learned_window", "active_minutes", "fixed_cold", "fixed_idle", "learned_cold", "learned_idle"]
+
+    def replay(apps: pa.RecordBatch, owner: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        first = np.diff(owner, prepend=-1) != 0
+        gap = np.diff(at, prepend=0)
+        known = ~first & (at <= HISTORY_END)
+        # Gaps of each application by length: the first that 99% of them do not exceed.
+        order = np.lexsort((gap[known], owner[known]))
+        app, length = owner[known][order], gap[known][order]
+        gaps = np.bincount(app, minlength=len(apps))
+        place = np.arange(1, len(app) + 1) - (np.cumsum(gaps) - gaps)[app]
+        enough = place / gaps[app] >= WARM_SHARE
+        learnt, where = np.unique(app[enough], return_index=True)
+        learned = np.full(len(apps), fixed_window)
+        learned[learnt] = np.minimum(length[enough][where], LONGEST_WINDOW)
+
+        counted = at > HISTORY_END
+        last = np.where(np.append(first[1:], True), TRACE_MINUTES, np.append(at[1:], 0) - 1)
+        columns = [learned, np.bincount(owner[counted], minlength=len(apps))]
+        for window in (np.full(len(at), fixed_window), learned[owner]):
+            cold = counted & (first | (gap > window))
+            # Minutes after the history window that follow this one, loaded but not active.
+            idle = np.maximum(np.minimum(at + window, last) - np.maximum(at, HISTORY_END), 0)
+            columns += [np.bincount(owner[cold], minlength=len(apps)), np.bincount(owner, idle, minlength=len(apps))]
+        return pa.RecordBatch.from_arrays([apps.column(0), *(pa.array(c.astype(np.int32)) for c in columns)], ["hashapp", *names])
+
+    schema = ", ".join(["hashapp string", *(f"{name} int" for name in names)])
+    return follow_minutes(invocations.where(F.col("hashapp").isNotNull()), ["hashapp"], replay, schema)
 
 
 def keep_alive_replay(spark: SparkSession, tables: str, fixed_window: int = FIXED_WINDOW) -> DataFrame:

@@ -56,3 +56,10 @@ def test_cold_starts_without_a_row_per_minute(rows):
     assert "Generate" not in _plan(exposure)
     found = sorted((r.hashapp, r.day, r.active_minutes, r.cold_starts_10) for r in exposure.collect())
     assert found == [("a", 1, 2, 2), ("a", 2, 2, 1), ("b", 1, 1, 1)]
+
+
+def test_keep_alive_without_a_row_per_minute(spark):
+    rows = [(day, "a", "f", 1, 0, 1) for day in (1, 2, 11)]
+    replay = capacity.replay_keep_alive(spark.createDataFrame(rows, "day int, hashapp string, hashfunction string, m1 bigint, m2 bigint, m1440 bigint"))
+    assert "Generate" not in _plan(replay)
+    assert list(map(tuple, replay.collect())) == [("a", 240, 2, 2, 20, 2, 480)]
