@@ -157,24 +157,14 @@ def hourly_function_demand(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def peak_minute_per_app_of(invocations: DataFrame) -> DataFrame:
-    """Each app-day's busiest minute (earliest on ties) and its share of the day.
-
-    The per-minute totals are at most 1,440 rows per app-day, and the peak is a
-    ``max`` over (total, -minute) pairs, so no sort or window is needed."""
-    cells = positive_cells(invocations.where(F.col("hashapp").isNotNull()), ["hashapp", "day"])
-    per_minute = cells.groupBy("hashapp", "day", "minute").agg(F.sum("invocations").alias("n"))
-    per_day = per_minute.groupBy("hashapp", "day").agg(
-        F.max(F.struct(F.col("n"), (-F.col("minute")).alias("neg_minute"))).alias("peak"),
-        F.sum("n").alias("day_invocations"),
-    )
-    return per_day.select(
-        "hashapp",
-        "day",
-        (-F.col("peak.neg_minute")).cast("int").alias("peak_minute"),
-        F.col("peak.n").alias("peak_invocations"),
-        "day_invocations",
-        (F.col("peak.n") / F.col("day_invocations")).alias("peak_share"),
-    )
+    """Each app-day's busiest minute (earliest on ties) and its share of the day."""
+    listed = listed_minutes(invocations.where(F.col("hashapp").isNotNull()), ["hashapp", "day"])
+
+    def peaks(sums: np.ndarray) -> list[pa.Array]:
+        return [pa.array((sums.argmax(axis=1) + 1).astype(np.int32)), pa.array(sums.max(axis=1, initial=0)), pa.array(sums.sum(axis=1))]
+
+    per_day = total_minutes(listed, peaks, "peak_minute int, peak_invocations bigint, day_invocations bigint")
+    return per_day.where(F.col("day_invocations") > 0).withColumn("peak_share", F.col("peak_invocations") / F.col("day_invocations"))
 
 
 def peak_minute_per_app(spark: SparkSession, tables: str) -> DataFrame:

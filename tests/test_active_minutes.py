@@ -63,3 +63,10 @@ def test_keep_alive_without_a_row_per_minute(spark):
     replay = capacity.replay_keep_alive(spark.createDataFrame(rows, "day int, hashapp string, hashfunction string, m1 bigint, m2 bigint, m1440 bigint"))
     assert "Generate" not in _plan(replay)
     assert list(map(tuple, replay.collect())) == [("a", 240, 2, 2, 20, 2, 480)]
+
+
+def test_peak_minute_without_a_row_per_minute(rows):
+    peaks = demand.peak_minute_per_app_of(rows.where("day < 3"))
+    assert "Generate" not in _plan(peaks)
+    found = sorted(tuple(r)[:5] for r in peaks.collect())
+    assert found == [("a", 1, 1440, 10, 14), ("a", 2, 1, 5, 5), ("b", 1, 2, 3, 3), ("b", 2, 1, 7, 7)]
