@@ -38,7 +38,8 @@ def function_day_profile_of(invocations: DataFrame, durations: DataFrame) -> Dat
         F.col("average").alias("avg_ms"),
         F.col("percentile_average_99").alias("p99_ms"),
     )
-    return inv.join(dur, ["day", "hashapp", "hashfunction"], "inner").select(
+    # Both sides grow with the trace, so neither is sent whole to every task.
+    return inv.join(dur.hint("merge"), ["day", "hashapp", "hashfunction"], "inner").select(
         "day", "hashapp", "hashfunction", "invocations", "executions", "avg_ms", "p99_ms"
     )
 

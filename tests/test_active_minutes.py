@@ -70,3 +70,10 @@ def test_peak_minute_without_a_row_per_minute(rows):
     assert "Generate" not in _plan(peaks)
     found = sorted(tuple(r)[:5] for r in peaks.collect())
     assert found == [("a", 1, 1440, 10, 14), ("a", 2, 1, 5, 5), ("b", 1, 2, 3, 3), ("b", 2, 1, 7, 7)]
+
+
+def test_day_profile_sends_neither_side_whole(spark, rows):
+    columns = "day int, hashapp string, hashfunction string, count bigint, average double, percentile_average_99 double"
+    profile = function_day_profile_of(rows, spark.createDataFrame([(2, "a", "g", 3, 1.0, 2.0)], columns))
+    assert [tuple(r) for r in profile.collect()] == [(2, "a", "g", 4, 3, 1.0, 2.0)]
+    assert "Broadcast" not in profile._jdf.queryExecution().executedPlan().toString()
