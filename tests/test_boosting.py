@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.constants import FEATURES
 from fleetlens.ml import boosting
+from fleetlens.ml.split import stratified_split_of, with_chunks
 from fleetlens.ml.trees import BoostedTrees, binned, grown_tree, probability
 
 
@@ -70,3 +71,18 @@ def test_probabilities_by_tree_end_with_that_of_the_model(spark, rows):
         x = np.array([row.features])
         assert np.allclose(row.p, [probability(model.first(n).margin(x))[0] for n in (2, 3, 4)])
     assert rows.limit(0).select(boosting.probabilities_by_tree(model)).collect() == []
+
+
+def test_split_derives_features_once(spark):
+    """Features come from a pass over the whole trace, so the split reads a saved copy."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(100).selectExpr("cast(id AS string) AS hashfunction", "cast(id % 2 AS int) AS label")
+    split = stratified_split_of(source.mapInArrow(read, source.schema))
+    assert with_chunks(split.where("split = 'train'")).count() == 80
+    assert seen.value == 100
