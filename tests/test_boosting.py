@@ -37,6 +37,17 @@ def test_unknown_values_go_the_same_way_in_training_and_scoring():
     assert np.array_equal(BoostedTrees(0.0, [tree]).margin(x), step) and set(step) == {-1.0, 1.0}
 
 
+def test_a_tree_measures_only_its_own_features_and_rows_but_steps_all_rows():
+    rng = np.random.default_rng(5)
+    x, used = rng.integers(0, 9, (400, 4)).astype(float), rng.random(400) < 0.8
+    edges, measured = [np.arange(9.0)] * 4, []
+    sums = np.stack([0.5 - (x[:, 2] > 4), np.full(400, 0.25), np.ones(400)]) * used
+    tree, step = grown_tree(binned(x, edges), edges, sums, np.array([2, 3]), 1.0, 8, 5, lambda part: measured.append(part) or part)
+    counts = measured[0][2].sum(axis=1)
+    assert counts.tolist() == [used.sum(), 0, used.sum(), used.sum()]  # totals are read from the first
+    assert np.array_equal(BoostedTrees(0.0, [tree]).margin(x), step) and step[~used].all()
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     columns = [F.pmod(F.hash("id", F.lit(i)), F.lit(50 + i)).cast("double").alias(f) for i, f in enumerate(FEATURES)]
