@@ -87,8 +87,7 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
 
     Adds ``pos_total`` (sum, 0 for none), ``pos_minutes`` (number of such
     cells) and ``pos_max`` (largest, NULL for none); with ``positions`` also
-    ``first_pos_minute`` and ``last_pos_minute`` (NULL for none).  The
-    positives are filtered once and the summaries read the short filtered array.
+    ``first_pos_minute`` and ``last_pos_minute`` (NULL for none).
 
     Callers should not filter rows on these columns before aggregating: the
     optimizer would copy the per-cell expressions into the scan's filter and
@@ -96,16 +95,17 @@ def with_positive_summary(df: DataFrame, keep: list[str], positions: bool = Fals
     NULLs, so empty groups are dropped after the aggregate instead.
     """
     packed = df.select(*keep, minute_array(df).alias("_cells"))
-    # array_remove drops the zero cells (most of them) in compiled code, so the
-    # lambda of ``filter`` only sees the few cells left.
-    staged = [F.expr("filter(array_remove(_cells, 0L), x -> x > 0)").alias("_pos_vals")]
+    # array_remove drops the zero cells (most of them), so the lambdas only see the few
+    # cells left.  It must stay outside of them: what a lambda is applied to in the same
+    # projection is not compiled, and all summaries read its result so that it is not moved there.
+    staged = [F.expr("array_remove(_cells, 0L)").alias("_some")]
     if positions:
         staged.append(F.expr("filter(transform(_cells, (x, i) -> IF(x > 0, i, -1)), i -> i >= 0)").alias("_pos_idx"))
     out = packed.select(*keep, *staged)
     summary = [
-        F.aggregate("_pos_vals", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("pos_total"),
-        F.size("_pos_vals").cast("bigint").alias("pos_minutes"),
-        F.array_max("_pos_vals").alias("pos_max"),
+        F.expr("aggregate(_some, 0L, (acc, x) -> IF(x > 0, acc + x, acc))").alias("pos_total"),
+        F.expr("CAST(size(filter(_some, x -> x > 0)) AS BIGINT)").alias("pos_minutes"),
+        F.expr("IF(array_max(_some) > 0, array_max(_some), NULL)").alias("pos_max"),
     ]
     if positions:
         summary += [

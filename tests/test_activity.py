@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.functions.minutes import with_positive_summary
 from fleetlens.operators.activity import function_statistics_of, labelled_features_of
 from fleetlens.operators.reshape import sparse_series
 from fleetlens.plans import activity as a
+from fleetlens.sources.trace import TraceTables
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -147,3 +149,9 @@ def test_first_result_stays_readable_after_a_second_run(spark, tiny):
         first, second = job(spark, tiny), job(spark, tiny)
         assert first.count() == second.count() > 0
     assert spark.read.parquet(storage.current_version(spark, "row_summary", tiny)).count() > 0
+
+
+def test_the_cells_of_a_row_are_gathered_outside_of_lambdas(spark, tiny):
+    rows = with_positive_summary(TraceTables(spark, tiny).invocations(), ["day"])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line for line in plan if "lambda" in line] and not [line for line in plan if "lambda" in line and "array(m1#" in line]
