@@ -5,9 +5,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.functions.minutes import packed_minutes
 from fleetlens.operators.activity import activity_state, activity_state_from_sparse, merge_states, row_activity, statistics_from_state
-from fleetlens.operators.reshape import sparse_series
+from fleetlens.operators.reshape import bundled_series, sparse_series, unbundled_series
+from fleetlens.session import fresh_work_path
 from fleetlens.sources.parts import PartStore
 
 
@@ -16,7 +19,9 @@ class ActivityStores:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._series = PartStore(spark, posixpath.join(path, "sparse_series"), ("hashfunction", "global_minute"))
+        self._series = PartStore(
+            spark, posixpath.join(path, "sparse_series"), ("hashfunction", "day", "task"), bundle=bundled_series, unbundle=unbundled_series
+        )
         self._states = PartStore(spark, posixpath.join(path, "function_statistics"), ("hashfunction",), merge_states)
 
     def add(self, invocations: DataFrame, batch: str) -> None:
@@ -28,6 +33,17 @@ class ActivityStores:
         state = activity_state_from_sparse(self.spark.read.parquet(part)) if part else activity_state(row_activity(invocations))
         self._states.add(state, batch)
 
+    def add_each(self, invocations: DataFrame, batches: int) -> None:
+        """Add the rows whose column ``batch`` is 0, then those with 1, and so on.
+
+        The wide rows are read once: they are set aside by batch, with their minutes
+        in one column, so that a batch neither reads nor plans 1,440 columns again."""
+        packed, folder = packed_minutes(invocations), fresh_work_path(self.spark, "invocation_batches")
+        packed.write.partitionBy("batch").parquet(folder)
+        delivered = self.spark.read.schema(packed.schema).parquet(folder)
+        for batch in range(batches):
+            self.add(delivered.where(F.col("batch") == batch), str(batch))
+
     def series(self) -> DataFrame:
         return self._series.read()
 

@@ -26,15 +26,24 @@ class PartStore:
 
     ``order`` names the columns by which merged files are sorted, so that readers
     can skip files.  ``merge`` combines rows of the same key, for tables that hold
-    one row per key; without it parts are simply put together."""
+    one row per key; without it parts are simply put together.  ``bundle`` turns many
+    small rows into few large ones, which have the columns of ``order``, and
+    ``unbundle`` turns them back: merging then moves and sorts bundles."""
 
     def __init__(
-        self, spark: SparkSession, path: str, order: tuple[str, ...], merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        order: tuple[str, ...],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        bundle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        unbundle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.order = order
         self.merge = merge
+        self.bundle, self.unbundle = bundle, unbundle
         self._written: list[str] = []
 
     def _contents(self) -> dict:
@@ -96,9 +105,9 @@ class PartStore:
         kept, part = [p for p in now["parts"] if p not in thin], None
         # Merged rows may take far less space than before; then fewer files are enough.
         while part is None or files > 1 + 2 * size / target:
-            rows = self._read(thin if part is None else [part])
+            rows = self.bundle(self._read(thin if part is None else [part]))
             dealt = rows.repartitionByRange(max(1, size // target), *self.order)
-            part = self._write(dealt.sortWithinPartitions(*self.order))
+            part = self._write(self.unbundle(dealt.sortWithinPartitions(*self.order)))
             files, size = self._size(part)
         self._replace_contents([*kept, part], now["batches"])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans.activity import function_statistics
 from fleetlens.plans.upkeep import ActivityStores
-from fleetlens.operators.reshape import sparse_series
+from fleetlens.operators.reshape import bundled_series, sparse_series, unbundled_series
 from fleetlens.sources.parts import MIB, PartStore
 from fleetlens.sources.trace import TraceTables
 
@@ -39,6 +39,29 @@ def test_compaction_changes_no_contents(spark, request, scratch, which):
         later.compact()
 
 
+def test_batches_are_set_aside_without_minute_columns(spark, odd, scratch, monkeypatch):
+    invocations = TraceTables(spark, odd).invocations()
+    widths, add = [], ActivityStores.add
+
+    def seen(self, rows, batch):
+        widths.append(len(rows.columns))
+        add(self, rows, batch)
+
+    monkeypatch.setattr(ActivityStores, "add", seen)
+    stores = ActivityStores(spark, scratch)
+    stores.add_each(invocations.withColumn("batch", F.abs(F.hash("day", "hashfunction")) % 3), 3)
+    assert len(widths) == 3 and max(widths) < 10
+    assert rows(stores.series()) == rows(sparse_series(invocations))
+    assert rows(stores.statistics()) == rows(function_statistics(spark, odd))
+
+
+def test_merged_series_is_sorted_in_bundles(spark, odd):
+    series = sparse_series(TraceTables(spark, odd).invocations())
+    bundles = bundled_series(series)
+    assert bundles.count() < series.count() / 10
+    assert rows(unbundled_series(bundles)) == rows(series)
+
+
 def test_batch_that_stopped_between_the_stores_is_completed(spark, tiny, scratch):
     invocations = TraceTables(spark, tiny).invocations()
     stores = ActivityStores(spark, scratch)
