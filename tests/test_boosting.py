@@ -1,5 +1,7 @@
 """Trees grown on histograms, in one task or shared by several."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.constants import FEATURES
 from fleetlens.ml import boosting
 from fleetlens.ml.split import stratified_split_of, with_chunks
-from fleetlens.ml.trees import BoostedTrees, binned, grown_tree, probability
+from fleetlens.ml.trees import BoostedTrees, _step_by_level, binned, grown_tree, probability
 
 
 def test_first_split_is_the_best_of_all():
@@ -37,6 +39,26 @@ def test_unknown_values_go_the_same_way_in_training_and_scoring():
     assert np.array_equal(BoostedTrees(0.0, [tree]).margin(x), step) and set(step) == {-1.0, 1.0}
 
 
+def test_many_rows_get_the_values_of_few_without_passing_every_level():
+    # A chain of 200 nodes, made up for this test: node 2 * i sends values up to i to a leaf and the rest on.
+    depth, rows = 200, 1 << 17
+    tree = {"feature": [0, -1] * depth + [-1], "threshold": [float(i // 2) for i in range(2 * depth + 1)]}
+    tree |= {"left": [i + 1 for i in range(2 * depth + 1)], "right": [i + 2 for i in range(2 * depth + 1)], "value": [float(i) for i in range(2 * depth + 1)]}
+    x = np.zeros((rows, 1))
+    x[:300, 0], x[300, 0] = np.arange(300), np.nan
+    model = BoostedTrees(0.5, [tree, tree])
+    many, few = model.margin(x), np.concatenate([model.margin(x[:301]), model.margin(x[-1:])])
+    assert (many[:301] == few[:301]).all() and (many[301:] == few[301]).all()
+    assert few[0] == 2.5 and few[299] == few[300] == 0.5 + 4 * depth
+
+    def seconds(work):
+        begun = time.process_time()
+        work()
+        return time.process_time() - begun
+
+    assert 4 * seconds(lambda: model.margin(x)) < 2 * seconds(lambda: _step_by_level(tree, x)), "rows go no deeper than their own leaf"
+
+
 def test_a_tree_measures_only_its_own_features_and_rows_but_steps_all_rows():
     rng = np.random.default_rng(5)
     x, used = rng.integers(0, 9, (400, 4)).astype(float), rng.random(400) < 0.8
